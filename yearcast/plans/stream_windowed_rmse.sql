@@ -20,6 +20,6 @@ usable AS (
 ),
 model AS (SELECT * FROM models WHERE model_id = 'yr-ridge-v3')
 SELECT to_timestamp(floor(epoch_us(u.updated_at) / 86400000000) * 86400) AS window_start, count(*) AS n,
-    sqrt(avg((m.intercept + list_dot_product(u.features, m.weights) + m.label_offset - u.year) ^ 2)) AS rmse
+    sqrt(avg((m.intercept + list_sum(list_transform(range(1, 13), lambda i: coalesce(u.features[i], 0.0) * m.weights[i])) + m.label_offset - u.year) ^ 2)) AS rmse
 FROM usable u, model m
 GROUP BY 1
