@@ -270,6 +270,12 @@ class Moments:
 
     def system(self, kind: str = "base", intercept: bool = True) -> tuple[np.ndarray, np.ndarray, float, int]:
         """``(G, r, mean(y^2), n)`` for the design of ``kind``; G and r are means."""
+        cache = self.__dict__.setdefault("_systems", {})
+        if (kind, intercept) not in cache:
+            cache[(kind, intercept)] = self._build_system(kind, intercept)
+        return cache[(kind, intercept)]
+
+    def _build_system(self, kind: str, intercept: bool) -> tuple[np.ndarray, np.ndarray, float, int]:
         n = self.n
         if n <= 0:
             raise ValueError("cannot fit on no rows")

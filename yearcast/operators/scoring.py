@@ -69,6 +69,10 @@ def score_with_models(
     )
 
 
+# Beyond this many prediction terms in total, models are scored with NumPy.
+SQL_TERM_LIMIT = 200
+
+
 def error_sums(
     df: DataFrame,
     models: Mapping[object, LinearModel],
@@ -78,9 +82,14 @@ def error_sums(
 ) -> dict[tuple, dict[object, tuple[int, float]]]:
     """Sum of squared errors of every model over the rows, per group.
 
-    Returns ``{group: {model_key: (n, sse)}}``.  One pass over ``df``: each
-    model contributes one ``sum`` to a single aggregate.
+    Returns ``{group: {model_key: (n, sse)}}``, from one pass over ``df``.
+    A few narrow models become ``sum`` expressions of one aggregate, compiled
+    to JVM code; larger sets (a whole grid, interaction models) are scored by
+    ``error_sums_arrow`` with one matrix product per Arrow batch.
     """
+    terms = sum(len(m.weights) + 1 for m in models.values())
+    if terms > SQL_TERM_LIMIT:
+        return error_sums_arrow(df, models, label, features, by)
     by = list(by or [])
     keys = list(models)
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -101,3 +110,94 @@ def rmse_from(n: int, sse: float | None) -> float | None:
     if not n or sse is None:
         return None
     return float((sse / n) ** 0.5)
+
+
+def _score_partitions(by: list[str], label: str, features: str, d: int, blocks: list[tuple]):
+    """Per-partition scorer for ``mapInArrow`` (self-contained).
+
+    ``blocks`` holds (kind, W, b): a weight matrix with one column per model
+    and the intercepts, for the linear and the interaction models.
+    """
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        acc: dict = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            keys = [batch.column(c).to_pylist() for c in by]
+            y_all = batch.column(label).to_numpy(zero_copy_only=False).astype(float)
+            x_all = batch.column(features).flatten().to_numpy(zero_copy_only=False).astype(float)
+            x_all = x_all.reshape(batch.num_rows, d)
+            groups: dict = {}
+            for i, key in enumerate(zip(*keys)) if by else enumerate([()] * batch.num_rows):
+                groups.setdefault(key, []).append(i)
+            for key, idx in groups.items():
+                x = x_all[idx]
+                y = y_all[idx]
+                parts = []
+                for kind, w, b in blocks:
+                    v = x
+                    if kind == "interaction":
+                        v = np.concatenate([x, (x[:, :, None] * x[:, None, :]).reshape(len(idx), d * d)], axis=1)
+                    err = y[:, None] - (v @ w + b[None, :])
+                    parts.append(np.einsum("ij,ij->j", err, err))
+                sse = np.concatenate(parts) if parts else np.zeros(0)
+                vec = np.concatenate([[float(len(idx))], sse])
+                acc[key] = acc[key] + vec if key in acc else vec
+        for key, vec in acc.items():
+            cols = {c: [v] for c, v in zip(by, key)}
+            cols["_sums"] = [vec.tolist()]
+            yield pa.RecordBatch.from_pydict(cols)
+
+    return run
+
+
+def error_sums_arrow(
+    df: DataFrame,
+    models: Mapping[object, LinearModel],
+    label: str = "label",
+    features: str = "features",
+    by: list[str] | None = None,
+) -> dict[tuple, dict[object, tuple[int, float]]]:
+    """``error_sums`` computed with NumPy on Arrow batches.
+
+    The models' weights (a matrix of at most candidates x (d + d^2) values,
+    known on the Spark driver) travel with the task closure.  Each task emits
+    one vector of squared-error sums per group; the vectors are merged with
+    Spark ML's ``Summarizer.sum``.  Rows must hold ``d`` non-null features.
+    """
+    import numpy as np
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    by = list(by or [])
+    keys = list(models)
+    widths = {m.input_width for m in models.values()}
+    if len(widths) != 1 or None in widths:
+        raise ValueError("models scored together must take the same feature width")
+    d = widths.pop()
+    order = []
+    blocks = []
+    for kind in ("linear", "interaction"):
+        chosen = [k for k in keys if models[k].kind == kind]
+        if not chosen:
+            continue
+        w = np.array([models[k].weights for k in chosen], dtype=float).T
+        b = np.array([models[k].intercept or 0.0 for k in chosen], dtype=float)
+        blocks.append((kind, w, b))
+        order += chosen
+    src = df.select(*by, F.col(label).cast("double").alias(label), F.col(features))
+    fields = [src.schema[c].dataType.simpleString() for c in by]
+    schema = ", ".join([f"{c} {t}" for c, t in zip(by, fields)] + ["_sums array<double>"])
+    parts = src.mapInArrow(_score_partitions(by, label, features, d, blocks), schema)
+    merged = parts.groupBy(*by).agg(Summarizer.sum(array_to_vector(F.col("_sums"))).alias("_v"))
+    rows = merged.select(*by, vector_to_array("_v").alias("_sums")).collect()
+    out: dict[tuple, dict[object, tuple[int, float]]] = {}
+    for row in rows:
+        vec = row["_sums"]
+        n = int(round(vec[0]))
+        out[tuple(row[c] for c in by)] = {k: (n, vec[1 + i]) for i, k in enumerate(order)}
+    return out
