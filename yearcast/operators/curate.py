@@ -40,8 +40,15 @@ def point_reason(year: Column, features: Column, width: int = N_FEATURES) -> Col
     )
 
 
-def classify_latest(points: DataFrame, width: int = N_FEATURES) -> DataFrame:
-    """Latest version per song with a ``reason`` column (null when usable)."""
+def classify_latest(points: DataFrame, width: int = N_FEATURES, columns: list[str] | None = None) -> DataFrame:
+    """Latest version per song with a ``reason`` column (null when usable).
+
+    ``columns`` limits the carried columns (song_id, year, features and
+    updated_at are always kept) so the scan reads only what is needed.
+    """
+    if columns is not None:
+        keep = ["song_id", "year", "features", "updated_at"] + [c for c in columns if c not in ("song_id", "year", "features", "updated_at")]
+        points = points.select(*keep)
     latest = latest_versions(points)
     return latest.withColumn("reason", point_reason(F.col("year"), F.col("features"), width))
 
@@ -71,7 +78,7 @@ def labelled_songs(points: DataFrame) -> DataFrame:
 
     Columns: song_id, year, label, label_offset, features, split.
     """
-    kept = classify_latest(points).filter(F.col("reason").isNull())
+    kept = classify_latest(points, columns=[]).filter(F.col("reason").isNull())
     shifted = shift_label(kept)
     return shifted.select(
         "song_id",
@@ -85,4 +92,5 @@ def labelled_songs(points: DataFrame) -> DataFrame:
 
 def rejected_songs(points: DataFrame) -> DataFrame:
     """Songs whose latest version is unusable: song_id, updated_at, reason."""
-    return classify_latest(points).filter(F.col("reason").isNotNull()).select("song_id", "updated_at", "reason")
+    rejected = classify_latest(points, columns=[]).filter(F.col("reason").isNotNull())
+    return rejected.select("song_id", "updated_at", "reason")

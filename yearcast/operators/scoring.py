@@ -49,7 +49,7 @@ def score_with_models(
     models = model_table(model_weights).withColumn("_known", F.lit(True))
     models = models.select(
         F.col("model_id").alias("_model_id"), "kind", "label_offset", "intercept", "weights", "n_weights", "_known"
-    ).cache()
+    )
     models_side, _ = size_checked_broadcast(models, broadcast_limit)
     joined = reqs.join(models_side, reqs["model_id"] == models_side["_model_id"], "left")
     pred = joined_prediction(F.col("features"), F.col("kind"), F.col("weights"), F.col("intercept"), F.col("n_weights"))

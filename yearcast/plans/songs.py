@@ -33,11 +33,11 @@ def labelled_song_splits(
     Both outputs come from one classification of the latest versions, which
     is persisted so the source is read and shuffled once.
     """
-    latest = classify_latest(tables.song_points(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = classify_latest(tables.song_points(spark, folder), columns=[]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = latest.filter(F.col("reason").isNotNull()).select("song_id", "updated_at", "reason")
         write_parquet(rejects, output_dir(spark, quarantine, "quarantine_points"))
-        kept = latest.filter(F.col("reason").isNull()).drop("reason", "updated_at", "loaded_at")
+        kept = latest.filter(F.col("reason").isNull()).drop("reason", "updated_at")
         labelled = labelled_from_kept(kept)
         return write_parquet(labelled, output_dir(spark, output, "labelled_songs"))
     finally:
@@ -114,7 +114,7 @@ def songs_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_width_check(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of feature-array widths over each song's latest version."""
-    latest = classify_latest(tables.song_points(spark, folder))
+    latest = classify_latest(tables.song_points(spark, folder), columns=[])
     width = F.size("features")
     widths = latest.select(F.when(F.col("features").isNotNull(), width).cast("int").alias("width"))
     return widths.groupBy("width").agg(F.count(F.lit(1)).alias("n_songs")).select(
