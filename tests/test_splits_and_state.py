@@ -107,3 +107,25 @@ def test_approximate_results_stay_in_bounds(spark, sf001):
     want = {r.month: r.n for r in exact.collect()}
     for r in songs.approx_distinct_songs(spark, sf001).collect():
         assert abs(r.approx_songs - want[r.month]) <= 0.05 * want[r.month]
+
+
+def test_approximate_deciles_stay_in_bounds(spark, sf001):
+    from yearcast.plans import features
+
+    curated = songs.labelled_song_splits(spark, sf001).select("features").collect()
+    n = len(curated)
+    columns = [sorted(r.features[j] for r in curated) for j in range(12)]
+    rows = features.approx_feature_histograms(spark, sf001).collect()
+    assert len(rows) == 12 * 9
+    by_pos = {}
+    for r in rows:
+        col = columns[r.pos]
+        assert r.value in col
+        smaller = sum(1 for v in col if v < r.value)
+        at_most = sum(1 for v in col if v <= r.value)
+        target = r.k * n / 10
+        assert smaller - 0.01 * n <= target <= at_most + 0.01 * n
+        by_pos.setdefault(r.pos, []).append((r.k, r.value))
+    for values in by_pos.values():
+        ordered = [v for _, v in sorted(values)]
+        assert ordered == sorted(ordered)
