@@ -47,8 +47,8 @@ def classify_latest(points: DataFrame, width: int = N_FEATURES, columns: list[st
     updated_at are always kept) so the scan reads only what is needed.
     """
     if columns is not None:
-        keep = ["song_id", "year", "features", "updated_at"] + [c for c in columns if c not in ("song_id", "year", "features", "updated_at")]
-        points = points.select(*keep)
+        base = ["song_id", "year", "features", "updated_at"]
+        points = points.select(*base, *[c for c in columns if c not in base])
     latest = latest_versions(points)
     return latest.withColumn("reason", point_reason(F.col("year"), F.col("features"), width))
 

@@ -12,7 +12,7 @@ For two-way interaction models ``z`` holds the features, all d^2 ordered
 products ``x_a x_b`` and a constant, so ``G`` needs moments of the features up
 to degree four.  Instead of materialising the (d + d^2 + 1)^2 products per row
 (about 25,000 at d = 12) the aggregate sums each distinct monomial once
-(C(d+4, 4) - 1 = 1,819 at d = 12) and the driver assembles ``G`` from them.
+(C(d+4, 4) - 1 = 1,819 at d = 12) and the Spark driver assembles ``G`` from them.
 
 The sums are grouped by an optional key (the split) and reduced in two levels:
 first per (key, input partition bucket), then per key.  Each task emits one
