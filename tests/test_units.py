@@ -102,3 +102,15 @@ def test_arrow_and_sql_scoring_agree(spark):
     c = error_sums(df, {"int": models["int"]}, by=["split"])
     for key in c:
         assert math.isclose(c[key]["int"][1], b[key]["int"][1], rel_tol=1e-10)
+
+
+def test_arrow_scoring_two_level_merge(spark):
+    rows = [(float(i % 5), [((i * 7 + j) % 9) / 10 for j in range(3)], "a" if i % 2 else "b") for i in range(500)]
+    df = spark.createDataFrame(rows, "label double, features array<double>, split string")
+    models = {k: LinearModel(weights=[0.1 * k, 0.2, -0.3], intercept=float(k)) for k in range(70)}
+    flat = error_sums_arrow(df.coalesce(1), models, by=["split"])
+    tree = error_sums_arrow(df.repartition(100), models, by=["split"])
+    for key in flat:
+        for k in models:
+            assert flat[key][k][0] == tree[key][k][0]
+            assert math.isclose(flat[key][k][1], tree[key][k][1], rel_tol=1e-10)

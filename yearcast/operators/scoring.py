@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearcast.operators.model import LinearModel, joined_prediction, model_table
+from yearcast.operators.moments import _tree_buckets
 
 # Largest number of models broadcast to every task when scoring requests.
 BROADCAST_MODEL_LIMIT = 10_000
@@ -193,7 +194,15 @@ def error_sums_arrow(
     fields = [src.schema[c].dataType.simpleString() for c in by]
     schema = ", ".join([f"{c} {t}" for c, t in zip(by, fields)] + ["_sums array<double>"])
     parts = src.mapInArrow(_score_partitions(by, label, features, d, blocks), schema)
-    merged = parts.groupBy(*by).agg(Summarizer.sum(array_to_vector(F.col("_sums"))).alias("_v"))
+    vec = array_to_vector(F.col("_sums"))
+    buckets = _tree_buckets(df, None)
+    if buckets > 1:
+        # First merge per (group, partition bucket), so the final merge reads
+        # at most ``buckets`` vectors per group.
+        bucket = (F.spark_partition_id() % F.lit(buckets)).alias("_bucket")
+        parts = parts.groupBy(*by, bucket).agg(Summarizer.sum(vec).alias("_v"))
+        vec = F.col("_v")
+    merged = parts.groupBy(*by).agg(Summarizer.sum(vec).alias("_v"))
     rows = merged.select(*by, vector_to_array("_v").alias("_sums")).collect()
     out: dict[tuple, dict[object, tuple[int, float]]] = {}
     for row in rows:
