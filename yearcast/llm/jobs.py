@@ -64,8 +64,7 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's domain memberships and the rate at which to use it."""
     docs = read(spark, folder, "documents")
-    mixed = mix_documents(docs, labelled_domains(docs, read(spark, folder, "labels")), TARGET_WEIGHTS)
-    return mixed.select("row.doc_id", "n_tokens", "domain", "membership", "rate", "copies")
+    return mix_documents(docs, labelled_domains(docs, read(spark, folder, "labels")), TARGET_WEIGHTS)
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ Everything runs as DataFrame and ML operations in the JVM.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ NOTICES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 UNKNOWN = "unknown"
+#: Every notice names a licence or says what is permitted; paragraphs without such a word are none.
+CUES = r"(?i)licen[cs]e|permission|permitted|redistribut"
 TERM_BUCKETS = 1 << 14
 LINE_END = "\n"
 
@@ -44,15 +46,14 @@ def words_of(text: Column) -> Column:
     return F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def ngrams(words: Column, n: int) -> Column:
-    """Space-joined runs of n words; none for a shorter paragraph."""
-    last = F.size(words) - n
-    runs = F.transform(F.sequence(F.lit(1), last + 1), lambda i: F.array_join(F.slice(words, i, n), " "))
-    return F.when(last >= 0, runs).otherwise(F.array().cast("array<string>"))
+def _with_pairs(rows: DataFrame) -> DataFrame:
+    """Rows with ``words`` get their ``pairs``: neighbouring words, space-joined."""
+    return NGram(n=2, inputCol="words", outputCol="pairs").transform(rows)
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:
-    both = rows.withColumn("grams", F.concat("words", ngrams(F.col("words"), 2)))
+    """Rows with ``words`` and ``pairs`` get both as hashed ``terms``."""
+    both = rows.withColumn("grams", F.concat("words", "pairs"))
     return HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="grams", outputCol="terms").transform(both).drop("grams")
 
 
@@ -68,7 +69,7 @@ def find_licences(
 ) -> DataFrame:
     """One row per licence notice: doc_id, paragraph (from 0), family, probability, overlap, notice.
 
-    Paragraphs are what line feeds separate.  ``overlap`` is the share of the
+    Paragraphs are what line feeds separate; a notice has one of the ``CUES``.  ``overlap`` is the share of the
     word pairs of the family's closest notice that the paragraph has, and must
     reach the given value.  ``unknown_rows`` bounds the sample from which
     ``unknown`` is learned, ``false_share`` is the share of it that may reach
@@ -80,23 +81,25 @@ def find_licences(
     kept = F.filter("words", lambda w: F.pmod(F.xxhash64(w, "variant"), F.lit(10)) > F.pmod("variant", F.lit(4)))
     known = notices.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(variants - 1)))).select("family", F.when(F.col("variant") == 0, F.col("words")).otherwise(kept).alias("words"))
     lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col).cast("string"), LINE_END)).alias("paragraph", "notice"))
-    pairs = notices.select("family", ngrams(F.col("words"), 2).alias("pairs")).collect()
-    paragraphs = lines.withColumn("words", words_of(F.col("notice")))
-
-    def closest(family: Column) -> Column:
-        shares = [
-            F.when(family == r["family"], F.size(F.array_intersect(ngrams(F.col("words"), 2), F.array(*map(F.lit, set(r["pairs"]))))) / len(set(r["pairs"]))).otherwise(0.0)
-            for r in pairs
-        ]
-        return F.greatest(*shares)
+    pairs = _with_pairs(notices).select("family", "pairs").collect()
+    paragraphs = _with_pairs(lines.where(F.col("notice").rlike(CUES)).withColumn("words", words_of(F.col("notice"))))
+
+    def shares(family: Column | None = None) -> Column:
+        """Largest share of a notice's word pairs among ``pairs``; of one family's notices if given."""
+        each = []
+        for r in pairs:
+            wanted = sorted(set(r["pairs"]))
+            share = F.size(F.array_intersect("pairs", F.array(*map(F.lit, wanted)))) / len(wanted)
+            each.append(share if family is None else F.when(family == r["family"], share).otherwise(0.0))
+        return F.greatest(*each)
 
     # Notices in the sample would teach the wrong class; those that match one are left out.
-    any_notice = F.greatest(*[F.size(F.array_intersect(ngrams(F.col("words"), 2), F.array(*map(F.lit, set(r["pairs"]))))) / len(set(r["pairs"])) for r in pairs])
     texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text is not null").orderBy(F.xxhash64("text")).limit(unknown_rows // 10)
-    unknown = texts.select(F.explode(F.split("text", LINE_END)).alias("notice")).limit(unknown_rows).withColumn("words", words_of(F.col("notice"))).where(any_notice < overlap)
+    unknown = texts.select(F.explode(F.split("text", LINE_END)).alias("notice")).limit(unknown_rows)
+    unknown = _with_pairs(unknown.withColumn("words", words_of(F.col("notice")))).where(~F.col("notice").rlike(CUES) | (shares() < overlap))
     families = sorted({family for family, _ in NOTICES}) + [UNKNOWN]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
-    rows = _with_terms(known.unionByName(unknown.select(F.lit(UNKNOWN).alias("family"), "words"))).select(number.alias("label"), "terms").checkpoint()
+    rows = _with_terms(_with_pairs(known).unionByName(unknown.select(F.lit(UNKNOWN).alias("family"), "words", "pairs"))).select(number.alias("label"), "terms").checkpoint()
     model = LogisticRegression(featuresCol="terms", maxIter=40, regParam=1e-3, elasticNetParam=0.5, family="multinomial").fit(rows)
 
     def scored(df: DataFrame) -> DataFrame:
@@ -113,7 +116,7 @@ def find_licences(
     least = max([0.2, *cut])
     found = scored(_with_terms(paragraphs)).where(F.col("probability") >= least)
     return (
-        found.withColumn("overlap", closest(F.col("family")))
+        found.withColumn("overlap", shares(F.col("family")))
         .where(F.col("overlap") >= overlap)
         .select("doc_id", "paragraph", "family", "probability", "overlap", "notice")
     )

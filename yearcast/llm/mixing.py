@@ -22,15 +22,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearcast.llm.exact_dedup import WHITE_SPACE_RUN
-
 TERM_BUCKETS = 1 << 12
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:
     """Rows with a ``text`` get their ``words`` and hashed ``terms``; null is empty."""
-    trimmed = F.btrim(F.lower(F.coalesce("text", F.lit(""))), F.lit(" \t\n\v\f\r"))
-    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_SPACE_RUN))
+    words = F.split(F.lower(F.coalesce("text", F.lit(""))), " ")
     terms = HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="words", outputCol="terms")
     return terms.transform(rows.withColumn("words", words))
 
@@ -43,8 +40,8 @@ class DomainClassifier:
     model: LogisticRegressionModel | None
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Add ``n_tokens`` (words) and ``membership`` (a probability per domain) to rows with a ``text``."""
-        named = _with_terms(rows).withColumn("n_tokens", F.size("words").cast("long")).drop("words")
+        """Add ``n_tokens`` (words between spaces) and ``membership`` (a probability per domain) to rows with a ``text``."""
+        named = _with_terms(rows).withColumn("n_tokens", F.when(F.col("text") != "", F.size("words")).otherwise(0).cast("long")).drop("words")
         if self.model is None:
             return named.drop("terms").withColumn("membership", F.array(*[F.lit(1.0) for _ in self.domains]))
         scored = self.model.transform(named).withColumn("membership", vector_to_array("probability"))
@@ -52,7 +49,7 @@ class DomainClassifier:
 
 
 def fit_domains(
-    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, most_rows: int = 10_000
+    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, most_rows: int = 4_000
 ) -> DomainClassifier:
     """Learn domains from ``labelled`` (id, domain), of which at most ``most_rows`` are used.
 
@@ -130,35 +127,30 @@ def mix_documents(
     total_tokens: float | None = None,
     seed: int = 42,
 ) -> DataFrame:
-    """Every row of ``docs`` as a struct ``row``, with its domain memberships, rate and copies.
+    """One row per row of ``docs``: doc_id, n_tokens, domain, membership, rate and copies.
 
-    Columns: row, n_tokens, domain (the likeliest, first by name on a tie),
-    membership (map of domain to probability), rate and copies, the whole
+    ``domain`` is the likeliest one, the first by name on a tie, and
+    ``membership`` maps each domain to its probability.  ``copies`` is the whole
     number of times to use the document: the rate rounded up or down by a hash
     of the id, right on average.  Domains without a target weight get weight
     zero; targets for domains that no labelled document has are left out.
     Null texts count as empty and have no tokens.  Without labelled documents
-    every rate is 1.  Rows with null ids share one rounding; repeated ids too.
+    every rate is 1 and the domain is null.  Rows that share an id, or have
+    none, share their rounding.  Other columns of ``docs`` are not read.
     """
     classifier = fit_domains(docs, labelled, id_col, text_col)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.struct("*").alias("row"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    scored = classifier.classify(rows).select("doc_id", "n_tokens", F.col("membership").cast("array<double>").alias("membership")).checkpoint()
     targets = [float(target_weights.get(d, 0.0)) for d in classifier.domains]
-    scored = classifier.classify(rows.drop("row", "id")).select("n_tokens", "membership").checkpoint()
     steps = fit_rates(scored, targets, max_rate=max_rate, total_tokens=total_tokens) if sum(targets) else []
-    names = F.array(*[F.lit(d) for d in classifier.domains]).cast("array<string>")
-    membership = F.col("membership").cast("array<double>")
-    rounding = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    return (
-        classifier.classify(rows)
-        .withColumn("rate", rate(membership, steps, max_rate))
-        .select(
-            "row",
-            "n_tokens",
-            F.element_at(names, F.array_position(membership, F.array_max(membership)).cast("int")).alias("domain")
-            if classifier.domains
-            else F.lit(None).cast("string").alias("domain"),
-            F.map_from_arrays(names, membership).alias("membership"),
-            "rate",
-            F.floor(F.col("rate") + rounding).cast("int").alias("copies"),
-        )
+    names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
+    likeliest = F.array_position("membership", F.array_max("membership")).cast("int")
+    rounding = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    return scored.withColumn("rate", rate(F.col("membership"), steps, max_rate)).select(
+        "doc_id",
+        "n_tokens",
+        F.try_element_at(names, F.coalesce(likeliest, F.lit(1))).alias("domain"),
+        F.map_from_arrays(names, "membership").alias("membership"),
+        "rate",
+        F.floor(F.col("rate") + rounding).cast("int").alias("copies"),
     )

@@ -63,23 +63,26 @@ def _sigmoid(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -40.0, 40.0)))
 
 
-def informative_buckets(texts: list[set[int]], toxic: np.ndarray, most_inputs: int, least_texts: int = 5) -> list[int]:
-    """Buckets most associated with the label, by chi-squared; weak ones are left out."""
-    at = np.fromiter((b for t in texts for b in t), np.int64)
-    label = np.repeat(toxic, [len(t) for t in texts])
-    bucket, where = np.unique(at, return_inverse=True)
+def informative_buckets(buckets: np.ndarray, row: np.ndarray, toxic: np.ndarray, most_inputs: int, least_texts: int = 5) -> np.ndarray:
+    """Buckets most associated with the label, by chi-squared; weak ones are left out.
+
+    ``buckets`` holds the distinct buckets of all texts, ``row`` the text of each.
+    """
     n, ones = len(toxic), toxic.sum()
-    total = np.bincount(where, minlength=len(bucket)).astype(float)
-    both = np.bincount(where, weights=label, minlength=len(bucket))
+    total = np.bincount(buckets, minlength=BUCKETS)
+    both = np.bincount(buckets[toxic[row] == 1], minlength=BUCKETS)
+    seen = np.flatnonzero(total >= least_texts)
+    total, both = total[seen].astype(float), both[seen].astype(float)
     spread = total * (n - total) * ones * (n - ones)
     chi2 = np.divide(n * (n * both - total * ones) ** 2, spread, out=np.zeros_like(total), where=spread > 0)
     best = np.argsort(-chi2, kind="stable")[:most_inputs]
     # 15 is about the one in ten thousand level for one degree of freedom.
-    return bucket[best][(chi2[best] > 15) & (total[best] >= least_texts)].tolist()
+    return seen[best[chi2[best] > 15]]
 
 
 def fit_machine(
-    texts: list[set[int]],
+    buckets: np.ndarray,
+    row: np.ndarray,
     toxic: np.ndarray,
     row_weight: np.ndarray,
     *,
@@ -89,11 +92,13 @@ def fit_machine(
     penalty: float = 1e-5,
     seed: int = 42,
 ) -> FactorizationMachine:
-    """Fit by Adam on the weighted logistic loss of all rows."""
-    inputs = {b: i for i, b in enumerate(informative_buckets(texts, toxic, most_inputs))}
-    x = np.zeros((len(texts), len(inputs)), dtype=np.float32)
-    for row, buckets in enumerate(texts):
-        x[row, [inputs[b] for b in buckets if b in inputs]] = 1.0
+    """Fit by Adam on the weighted logistic loss of all texts."""
+    inputs = informative_buckets(buckets, row, toxic, most_inputs)
+    column = np.full(BUCKETS, -1, dtype=np.int32)
+    column[inputs] = np.arange(len(inputs))
+    used = column[buckets] >= 0
+    x = np.zeros((len(toxic), len(inputs)), dtype=np.float32)
+    x[row[used], column[buckets[used]]] = 1.0
     share = (row_weight / row_weight.sum()).astype(np.float32)
     start = np.random.default_rng(seed).normal(0, 0.01, (len(inputs), factor_size)).astype(np.float32)
     values = [np.zeros(1, np.float32), np.zeros(len(inputs), np.float32), start]
@@ -111,7 +116,7 @@ def fit_machine(
             square[i] = 0.999 * square[i] + 0.001 * slope**2
             move = (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
             values[i] = values[i] - 0.05 * move
-    return FactorizationMachine(inputs, float(values[0][0]), values[1], values[2])
+    return FactorizationMachine({b: i for i, b in enumerate(inputs.tolist())}, float(values[0][0]), values[1], values[2])
 
 
 def fit_toxicity(
@@ -121,7 +126,7 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     *,
-    rows_per_class: int = 8_000,
+    rows_per_class: int = 3_000,
 ) -> FactorizationMachine:
     """Learn from at most ``rows_per_class`` labelled texts of each class.
 
@@ -148,12 +153,13 @@ def fit_toxicity(
         .select("toxic", buckets("text").alias("buckets"))
         .toArrow()
     )
-    toxic = rows.column("toxic").to_numpy().astype(np.float64)
-    texts = [set(b.as_py()) for b in rows.column("buckets")]
-    if not texts:
+    if not rows.num_rows:
         return FactorizationMachine({}, 0.0, np.zeros(0), np.zeros((0, 1)))
-    weight = np.array([totals[int(t)] / max(1, (toxic == t).sum()) for t in toxic])
-    return fit_machine(texts, toxic, weight)
+    toxic = rows.column("toxic").to_numpy().astype(np.float64)
+    lists = rows.column("buckets").combine_chunks()
+    row = np.repeat(np.arange(len(toxic), dtype=np.int32), lists.value_lengths().to_numpy())
+    weight = np.where(toxic == 1, totals.get(1, 0) / max(1, (toxic == 1).sum()), totals.get(0, 0) / max(1, (toxic == 0).sum()))
+    return fit_machine(lists.flatten().to_numpy(), row, toxic, weight)
 
 
 def toxicity_score(text: Column, machine: FactorizationMachine) -> Column:
