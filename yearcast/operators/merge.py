@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yearcast.operators.curate import latest_versions
 from yearcast.sources.schemas import SONG_POINTS
 
-_SNAPSHOT = re.compile(r"^_v(\d{5})$")
+_SNAPSHOT = re.compile(r"^_v(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):

@@ -23,7 +23,6 @@ input partitions there are.
 from __future__ import annotations
 
 import itertools
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +38,10 @@ def monomials(d: int, degree: int) -> list[tuple[int, ...]]:
     return out
 
 
+#: Tasks that merge the partial sums before the last merge; asking a plan for its own partitions would run it.
+MERGE_BUCKETS = 16
+
+
 def _name(prefix: str, idx: tuple[int, ...]) -> str:
     return prefix + "_".join(str(i) for i in idx)
 
@@ -46,8 +49,7 @@ def _name(prefix: str, idx: tuple[int, ...]) -> str:
 def _tree_buckets(df: DataFrame, fan_in: int | None) -> int:
     if fan_in is not None:
         return max(1, int(fan_in))
-    n = df.rdd.getNumPartitions()
-    return 1 if n <= 64 else int(math.ceil(math.sqrt(n)))
+    return MERGE_BUCKETS
 
 
 def moment_sums(

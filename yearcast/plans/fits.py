@@ -211,7 +211,7 @@ def write_model_coefficients(
         .partitionBy("model_id")
         .parquet(target)
     )
-    written = spark.read.parquet(target).filter(F.col("model_id") == F.lit(model_id))
+    written = spark.read.schema(schema).parquet(target).filter(F.col("model_id") == F.lit(model_id))
     return written.select("model_id", "kind", F.col("term").cast("int"), "weight", "label_offset")
 
 

@@ -34,12 +34,12 @@ from yearcast.operators.model import LinearModel, joined_prediction, model_table
 from yearcast.sources import schemas
 
 
-def read_landing(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A stream over the Parquet files landing under ``landing`` (one level of sub-folders)."""
+def read_landing(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet files landing under ``landing``, at any depth."""
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(os.path.join(landing, "*", "*.parquet"))
+    return reader.option("recursiveFileLookup", "true").load(landing)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -71,7 +71,7 @@ LINES_REJECT_SCHEMA = "src_file string, line_no bigint, value string, reason str
 
 
 def stream_ingest_lines(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Parse lines as files land; append valid rows and rejects to two tables.
 
@@ -123,7 +123,7 @@ def _valid_stream_lines(spark: SparkSession, landing: str, max_files_per_trigger
 
 
 def stream_split_counts(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Running count of distinct valid lines per (split, year)."""
     valid = _valid_stream_lines(spark, landing, max_files_per_trigger)
@@ -134,7 +134,7 @@ def stream_split_counts(
 
 
 def stream_label_range(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Running label offset (smallest year) and largest year of the valid lines."""
     valid = _valid_stream_lines(spark, landing, max_files_per_trigger)
@@ -153,7 +153,7 @@ def stream_label_range(
 
 
 def stream_upsert_songs(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Merge each micro-batch into the current-state song table (newest version wins).
 
@@ -217,7 +217,7 @@ def stream_score_requests(
     model_weights: DataFrame,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Score requests as they arrive, once per request_id, into a Parquet table.
 
@@ -238,7 +238,7 @@ def stream_score_requests(
 
 
 def stream_request_counts(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Requests per UTC hour of request time and model, with how many came late."""
     reqs = read_landing(spark, landing, schemas.SCORE_REQUESTS, max_files_per_trigger).dropDuplicates(["request_id"])
@@ -256,7 +256,7 @@ def stream_windowed_rmse(
     model: LinearModel,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """A stored model's RMSE in years per UTC day of song updates.
 

@@ -12,7 +12,7 @@ keeps them up to date per micro-batch instead of rescanning the table:
   year, so the label offset (the smallest year, which can change when a
   version is replaced) is applied when the matrix is read.
 
-Each micro-batch writes version ``b + 1`` of the state, the per-year counts
+Each micro-batch writes the next version of the state, the per-year counts
 and the sums; the sums are written last and mark the version as committed.
 A replayed micro-batch starts again from the last committed version, so
 restarts neither lose nor double-count a contribution.
@@ -34,7 +34,7 @@ from yearcast.sources import schemas
 from yearcast.streaming.jobs import read_landing
 
 D = 12
-_VERSION = re.compile(r"^_v(\d{8})$")
+_VERSION = re.compile(r"^_v(\d+)$")
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -69,12 +69,14 @@ def _sums(df: DataFrame) -> dict[str, float]:
     return Moments.from_row(row, D, 2).values
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: int) -> None:
-    """Fold one micro-batch of song records into the state and the sums."""
-    version = batch_id + 1
+def apply_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
+    """Fold one micro-batch of song records into the state and the sums.
+
+    A batch that was folded in before changes nothing: none of its records is
+    newer than the state.
+    """
     prev = committed_version(spark, target)
-    if prev >= version:
-        return
+    version = prev + 1
     state_root = os.path.join(target, "state")
     state = (
         spark.read.schema(schemas.SONG_POINTS).parquet(_path(state_root, prev))
@@ -118,12 +120,12 @@ def apply_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: in
 
 
 def stream_feature_moments(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Keep the training moments current as song records land."""
     points = read_landing(spark, landing, schemas.SONG_POINTS, max_files_per_trigger)
     return (
-        points.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(spark, batch, target, batch_id))
+        points.writeStream.foreachBatch(lambda batch, _: apply_batch(spark, batch, target))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
