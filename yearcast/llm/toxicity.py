@@ -63,42 +63,39 @@ def _sigmoid(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -40.0, 40.0)))
 
 
-def informative_buckets(buckets: np.ndarray, row: np.ndarray, toxic: np.ndarray, most_inputs: int, least_texts: int = 5) -> np.ndarray:
+def informative_buckets(texts: DataFrame, most_inputs: int = 1024, least_texts: int = 5) -> list[int]:
     """Buckets most associated with the label, by chi-squared; weak ones are left out.
 
-    ``buckets`` holds the distinct buckets of all texts, ``row`` the text of each.
+    ``texts`` has toxic (0 or 1) and the distinct ``buckets`` of each text.
     """
-    n, ones = len(toxic), toxic.sum()
-    total = np.bincount(buckets, minlength=BUCKETS)
-    both = np.bincount(buckets[toxic[row] == 1], minlength=BUCKETS)
-    seen = np.flatnonzero(total >= least_texts)
-    total, both = total[seen].astype(float), both[seen].astype(float)
-    spread = total * (n - total) * ones * (n - ones)
-    chi2 = np.divide(n * (n * both - total * ones) ** 2, spread, out=np.zeros_like(total), where=spread > 0)
-    best = np.argsort(-chi2, kind="stable")[:most_inputs]
+    n, ones = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    seen = texts.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+        F.count(F.lit(1)).cast("double").alias("total"), F.sum("toxic").cast("double").alias("both")
+    )
+    total, both = F.col("total"), F.col("both")
+    spread = total * (n - total) * float(ones) * float(n - ones)
+    chi2 = F.when(spread > 0, n * F.pow(n * both - total * ones, F.lit(2)) / spread)
     # 15 is about the one in ten thousand level for one degree of freedom.
-    return seen[best[chi2[best] > 15]]
+    best = seen.where(total >= least_texts).select("bucket", chi2.alias("chi2")).where("chi2 > 15")
+    return [r["bucket"] for r in best.orderBy(F.desc("chi2"), "bucket").limit(most_inputs).collect()]
 
 
 def fit_machine(
-    buckets: np.ndarray,
-    row: np.ndarray,
+    inputs: list[int],
+    texts: list[list[int]],
     toxic: np.ndarray,
     row_weight: np.ndarray,
     *,
-    most_inputs: int = 1024,
     factor_size: int = 4,
     steps: int = 300,
     penalty: float = 1e-5,
     seed: int = 42,
 ) -> FactorizationMachine:
-    """Fit by Adam on the weighted logistic loss of all texts."""
-    inputs = informative_buckets(buckets, row, toxic, most_inputs)
-    column = np.full(BUCKETS, -1, dtype=np.int32)
-    column[inputs] = np.arange(len(inputs))
-    used = column[buckets] >= 0
+    """Fit by Adam on the weighted logistic loss of all texts, each given by its inputs' buckets."""
+    column = {bucket: i for i, bucket in enumerate(inputs)}
     x = np.zeros((len(toxic), len(inputs)), dtype=np.float32)
-    x[row[used], column[buckets[used]]] = 1.0
+    for row, buckets in enumerate(texts):
+        x[row, [column[b] for b in buckets]] = 1.0
     share = (row_weight / row_weight.sum()).astype(np.float32)
     start = np.random.default_rng(seed).normal(0, 0.01, (len(inputs), factor_size)).astype(np.float32)
     values = [np.zeros(1, np.float32), np.zeros(len(inputs), np.float32), start]
@@ -116,7 +113,7 @@ def fit_machine(
             square[i] = 0.999 * square[i] + 0.001 * slope**2
             move = (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
             values[i] = values[i] - 0.05 * move
-    return FactorizationMachine({b: i for i, b in enumerate(inputs.tolist())}, float(values[0][0]), values[1], values[2])
+    return FactorizationMachine(column, float(values[0][0]), values[1], values[2])
 
 
 def fit_toxicity(
@@ -146,20 +143,22 @@ def fit_toxicity(
     if sample is None:
         return FactorizationMachine({}, 0.0, np.zeros(0), np.zeros((0, 1)))
     buckets = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(text_buckets(t))), "array<int>")
-    # At most 2 * rows_per_class small rows are broadcast, and as many results return.
-    rows = (
+    # The sample has at most 2 * rows_per_class rows of two numbers.
+    texts = (
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
         .join(F.broadcast(sample), "doc_id")
         .select("toxic", buckets("text").alias("buckets"))
-        .toArrow()
+        .checkpoint()
     )
-    if not rows.num_rows:
+    inputs = informative_buckets(texts)
+    # Only the chosen buckets of the sampled texts reach the Spark driver.
+    chosen = F.array(*map(F.lit, inputs)).cast("array<int>")
+    rows = texts.select("toxic", F.array_intersect("buckets", chosen).alias("buckets")).collect()
+    if not rows:
         return FactorizationMachine({}, 0.0, np.zeros(0), np.zeros((0, 1)))
-    toxic = rows.column("toxic").to_numpy().astype(np.float64)
-    lists = rows.column("buckets").combine_chunks()
-    row = np.repeat(np.arange(len(toxic), dtype=np.int32), lists.value_lengths().to_numpy())
+    toxic = np.array([r["toxic"] for r in rows], dtype=np.float64)
     weight = np.where(toxic == 1, totals.get(1, 0) / max(1, (toxic == 1).sum()), totals.get(0, 0) / max(1, (toxic == 0).sum()))
-    return fit_machine(lists.flatten().to_numpy(), row, toxic, weight)
+    return fit_machine(inputs, [r["buckets"] for r in rows], toxic, weight)
 
 
 def toxicity_score(text: Column, machine: FactorizationMachine) -> Column:
