@@ -114,7 +114,10 @@ def test_line_matrix_is_exact():
     rng = random.Random(4)
     base = words(5, 40)
     lines = ["".join(rng.choice("xyz") if rng.random() < 0.01 else c for c in base) for _ in range(40)] + ["another line of text"]
-    assert similar_lines(lines, 8, 0.8).tolist() == [[jaccard(a, b, 8) >= 0.8 for b in lines] for a in lines]
+    sets = [{line[i : i + 8] for i in range(len(line) - 7)} for line in lines]
+    exact = [[len(a & b) / len(a | b) for b in sets] for a in sets]
+    assert [jaccard([line] * len(lines), lines, 8).tolist() for line in lines] == exact
+    assert similar_lines(lines, 8, 0.8).tolist() == [[x >= 0.8 for x in row] for row in exact]
 
 
 def test_repeated_lines_stay_once(spark):

@@ -21,6 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from yearcast.llm.components import connected_components, spanning_links
 
 #: Characters whose shingles are hashed at a time; fits the processor's cache.
 CHARACTERS_AT_ONCE = 1 << 16
+#: Pairs of lines compared at a time; a pair's number takes 12 bits.
+PAIRS_AT_ONCE = 1 << 12
 LINE_END = "\n"
 #: Bands with more lines than this are compared as slices of about ``SLICE`` lines.
 SMALL_BAND = 48
@@ -37,18 +40,28 @@ SLICE = 512
 SHINGLES_AT_ONCE = 1 << 13
 
 
-def _band_keys(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndarray:
-    """Band keys of each line as a (lines, bands) array; lines have ``shingle`` characters or more."""
+def _shingle_hashes(lines: list[str], shingle: int, factor: np.uint32 | np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles, line after line, and how many each line has.
+
+    Lines have ``shingle`` characters or more; hashes are as wide as ``factor``.
+    """
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     count = lengths - shingle + 1
     last = len(codes) - shingle + 1
-    hashes = np.zeros(last, dtype=np.uint32)
+    hashes = np.zeros(last, dtype=factor.dtype)
     for i in range(shingle):
-        hashes = hashes * np.uint32(0x01000193) + codes[i : i + last]
+        hashes *= factor
+        hashes += codes[i : i + last]
     # Only shingles that lie within one line remain.
     starts = np.cumsum(count) - count
-    hashes = hashes[np.arange(count.sum()) + np.repeat(np.cumsum(lengths) - lengths - starts, count)]
+    return hashes[np.arange(count.sum()) + np.repeat(np.cumsum(lengths) - lengths - starts, count)], count
+
+
+def _band_keys(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndarray:
+    """Band keys of each line as a (lines, bands) array; lines have ``shingle`` characters or more."""
+    hashes, count = _shingle_hashes(lines, shingle, np.uint32(0x01000193))
+    starts = np.cumsum(count) - count
     hashes ^= hashes >> np.uint32(16)
     hashes *= np.uint32(0x85EBCA6B)
     hashes ^= hashes >> np.uint32(13)
@@ -80,18 +93,39 @@ def _signed_lines(batches: Iterator[pa.RecordBatch], shingle: int, min_chars: in
             yield signed(pending)
 
 
-def jaccard(a: str, b: str, shingle: int) -> float:
-    """Similarity of the sets of character shingles of two lines."""
-    x = {a[i : i + shingle] for i in range(len(a) - shingle + 1)}
-    y = {b[i : i + shingle] for i in range(len(b) - shingle + 1)}
-    return len(x & y) / max(1, len(x | y))
+def jaccard(a: list[str], b: list[str], shingle: int) -> np.ndarray:
+    """Similarity of the sets of character shingles of ``a[i]`` and ``b[i]``, for up to 4,096 pairs.
+
+    Shingles are told apart by 52 bits of their hashes.
+    """
+
+    def shingles(lines: list[str]) -> np.ndarray:
+        hashes, count = _shingle_hashes(lines, shingle, np.uint64(0x9E3779B97F4A7C15))
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= np.uint64(0xD6E8FEB86659FD93)
+        pair = np.repeat(np.arange(len(lines), dtype=np.uint64), count)
+        found = np.sort((pair << np.uint64(52)) | (hashes >> np.uint64(12)))
+        return found[np.append(True, found[1:] != found[:-1])]
+
+    def per_pair(found: np.ndarray) -> np.ndarray:
+        return np.bincount((found >> np.uint64(52)).astype(np.int64), minlength=len(a))
+
+    x, y = shingles(a), shingles(b)
+    both = np.sort(np.concatenate([x, y]))
+    common = per_pair(both[1:][both[1:] == both[:-1]])
+    return common / (per_pair(x) + per_pair(y) - common)
 
 
 def _similar(batches: Iterator[pa.RecordBatch], shingle: int, least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
-        alike = pa.array([jaccard(x, y, shingle) >= least for x, y in texts], pa.bool_())
-        yield batch.select(["a", "b"]).filter(alike)
+        size = np.cumsum(pc.add(pc.utf8_length(batch.column(2)), pc.utf8_length(batch.column(3))).to_numpy())
+        at = 0
+        while at < len(batch):
+            until = int(np.searchsorted(size, (size[at - 1] if at else 0) + CHARACTERS_AT_ONCE))
+            part = batch.slice(at, min(max(until - at, 1), PAIRS_AT_ONCE))
+            alike = jaccard(part.column(2).to_pylist(), part.column(3).to_pylist(), shingle) >= least
+            yield part.select(["a", "b"]).filter(pa.array(alike))
+            at += len(part)
 
 
 def similar_lines(lines: list[str], shingle: int, least: float) -> np.ndarray:
