@@ -13,11 +13,14 @@ from yearcast.plans import searches, songs
 from yearcast.sources import tables
 
 
-def test_split_ignores_partitioning(spark, sf001):
+def test_split_ignores_partitioning(spark, sf001, monkeypatch):
     base = songs.split_assignment(spark, sf001)
     want = {r.song_id: r.split for r in base.collect()}
+    points = tables.song_points(spark, sf001)
     for n in (1, 2, 7):
-        again = songs.split_assignment(spark, sf001).repartition(n)
+        shuffled = points.orderBy(F.rand(n)).repartition(n)
+        monkeypatch.setattr(tables, "song_points", lambda spark, folder, shuffled=shuffled: shuffled)
+        again = songs.split_assignment(spark, sf001)
         assert {r.song_id: r.split for r in again.collect()} == want
     assert set(want.values()) == {"train", "validation", "test"}
 

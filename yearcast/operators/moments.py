@@ -105,8 +105,20 @@ def _arrow_basis(d: int) -> list[tuple[int, ...]]:
     return [()] + [(j,) for j in range(d)] + list(itertools.combinations_with_replacement(range(d), 2))
 
 
+def batch_groups(batch, by: list[str]) -> list[tuple[tuple, np.ndarray | slice]]:
+    """(key, its rows) for every combination of the ``by`` columns in an Arrow batch."""
+    if not by:
+        return [((), slice(None))]
+    code = np.zeros(batch.num_rows, dtype=np.int64)
+    for column in map(batch.column, by):
+        numbered = column.dictionary_encode(null_encoding="encode")
+        code = code * len(numbered.dictionary) + numbered.indices.to_numpy()
+    groups = [np.flatnonzero(code == value) for value in np.unique(code)]
+    return [(tuple(batch.column(c)[rows[0]].as_py() for c in by), rows) for rows in groups]
+
+
 def _partition_moments(d: int, by: list[str], label: str, features: str, carry: list[str]):
-    """Build the per-partition function for ``mapInArrow`` (self-contained)."""
+    """Build the per-partition function for ``mapInArrow``."""
 
     def run(batches):
         import numpy as np
@@ -121,19 +133,14 @@ def _partition_moments(d: int, by: list[str], label: str, features: str, carry:
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            keys = [batch.column(c).to_pylist() for c in by]
             y_all = batch.column(label).to_numpy(zero_copy_only=False).astype(float)
             feats = batch.column(features)
             x_all = feats.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(batch.num_rows, d)
             carried = [batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in carry]
-            groups: dict = {}
-            for i, key in enumerate(zip(*keys)) if by else enumerate([()] * batch.num_rows):
-                groups.setdefault(key, []).append(i)
-            for key, idx in groups.items():
-                idx = np.asarray(idx)
+            for key, idx in batch_groups(batch, by):
                 x = x_all[idx]
                 y = y_all[idx]
-                w = np.empty((len(idx), k))
+                w = np.empty((len(y), k))
                 w[:, 0] = 1.0
                 w[:, 1 : 1 + d] = x
                 w[:, 1 + d :] = x[:, ia] * x[:, ib]

@@ -19,8 +19,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearcast.functions.vectors import all_finite
 from yearcast.operators.model import LinearModel, joined_prediction, model_table
-from yearcast.operators.moments import _tree_buckets
+from yearcast.operators.moments import _tree_buckets, batch_groups
 
 # Largest number of models broadcast to every task when scoring requests.
 BROADCAST_MODEL_LIMIT = 10_000
@@ -39,11 +40,12 @@ def score_with_models(
     model_weights: DataFrame,
     key: str = "request_id",
     broadcast_limit: int = BROADCAST_MODEL_LIMIT,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Score each distinct request with the model it names.
 
-    Output: request columns key, song_id (when present), model_id plus
-    prediction, predicted_year and status ('unknown_model', 'bad_features' or
+    Output: request columns key, song_id (when present), model_id and those
+    named by ``carry``, plus prediction, predicted_year and status ('unknown_model', 'bad_features' or
     'ok').  Rows repeating ``key`` are retries and count once.
     """
     reqs = requests.dropDuplicates([key])
@@ -59,7 +61,7 @@ def score_with_models(
         .when(F.col("_prediction").isNull(), F.lit("bad_features"))
         .otherwise(F.lit("ok"))
     )
-    keep = [c for c in (key, "song_id", "model_id") if c in requests.columns]
+    keep = [c for c in (key, "song_id", "model_id", *carry) if c in requests.columns]
     scored = joined.withColumn("_prediction", pred).withColumn("status", status)
     ok = F.col("status") == F.lit("ok")
     return scored.select(
@@ -83,14 +85,31 @@ def error_sums(
 ) -> dict[tuple, dict[object, tuple[int, float]]]:
     """Sum of squared errors of every model over the rows, per group.
 
-    Returns ``{group: {model_key: (n, sse)}}``, from one pass over ``df``.
+    Returns ``{group: {model_key: (n, sse)}}``, from one pass over ``df`` for
+    each feature width among the models.  A model's ``n`` counts the rows that
+    it can score: those with a label and as many finite features as it takes.
     A few narrow models become ``sum`` expressions of one aggregate, compiled
     to JVM code; larger sets (a whole grid, interaction models) are scored by
     ``error_sums_arrow`` with one matrix product per Arrow batch.
     """
-    terms = sum(len(m.weights) + 1 for m in models.values())
-    if terms > SQL_TERM_LIMIT:
-        return error_sums_arrow(df, models, label, features, by)
+    same_width: dict[int, dict[object, LinearModel]] = {}
+    for key, model in models.items():
+        if model.input_width is not None:
+            same_width.setdefault(model.input_width, {})[key] = model
+    found: dict[tuple, dict[object, tuple[int, float]]] = {} if by else {(): {}}
+    for width, alike in same_width.items():
+        usable = df.where(F.col(label).isNotNull() & all_finite(F.col(features), width))
+        few = sum(len(m.weights) + 1 for m in alike.values()) <= SQL_TERM_LIMIT
+        sums = (_error_sums_sql if few else error_sums_arrow)(usable, alike, label, features, by)
+        for group, errors in sums.items():
+            found.setdefault(group, {}).update(errors)
+    return {group: {k: errors.get(k, (0, None)) for k in models} for group, errors in found.items()}
+
+
+def _error_sums_sql(
+    df: DataFrame, models: Mapping[object, LinearModel], label: str, features: str, by: list[str] | None
+) -> dict[tuple, dict[object, tuple[int, float]]]:
+    """``error_sums`` as ``sum`` expressions of one aggregate."""
     by = list(by or [])
     keys = list(models)
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -114,7 +133,7 @@ def rmse_from(n: int, sse: float | None) -> float | None:
 
 
 def _score_partitions(by: list[str], label: str, features: str, d: int, blocks: list[tuple]):
-    """Per-partition scorer for ``mapInArrow`` (self-contained).
+    """Per-partition scorer for ``mapInArrow``.
 
     ``blocks`` holds (kind, W, b): a weight matrix with one column per model
     and the intercepts, for the linear and the interaction models.
@@ -128,25 +147,21 @@ def _score_partitions(by: list[str], label: str, features: str, d: int, blocks:
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            keys = [batch.column(c).to_pylist() for c in by]
             y_all = batch.column(label).to_numpy(zero_copy_only=False).astype(float)
             x_all = batch.column(features).flatten().to_numpy(zero_copy_only=False).astype(float)
             x_all = x_all.reshape(batch.num_rows, d)
-            groups: dict = {}
-            for i, key in enumerate(zip(*keys)) if by else enumerate([()] * batch.num_rows):
-                groups.setdefault(key, []).append(i)
-            for key, idx in groups.items():
+            for key, idx in batch_groups(batch, by):
                 x = x_all[idx]
                 y = y_all[idx]
                 parts = []
                 for kind, w, b in blocks:
                     v = x
                     if kind == "interaction":
-                        v = np.concatenate([x, (x[:, :, None] * x[:, None, :]).reshape(len(idx), d * d)], axis=1)
+                        v = np.concatenate([x, (x[:, :, None] * x[:, None, :]).reshape(len(y), d * d)], axis=1)
                     err = y[:, None] - (v @ w + b[None, :])
                     parts.append(np.einsum("ij,ij->j", err, err))
                 sse = np.concatenate(parts) if parts else np.zeros(0)
-                vec = np.concatenate([[float(len(idx))], sse])
+                vec = np.concatenate([[float(len(y))], sse])
                 acc[key] = acc[key] + vec if key in acc else vec
         for key, vec in acc.items():
             cols = {c: [v] for c, v in zip(by, key)}

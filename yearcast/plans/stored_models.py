@@ -105,12 +105,14 @@ def score_and_write_predictions(spark: SparkSession, folder: str, output: str |
     """Score all requests and write the predictions partitioned by request date.
 
     Dynamic partition overwrite replaces the dates a run writes, so a rerun
-    does not add rows.  Returns the rows as written.
+    does not add rows.  Returns the rows that this run wrote, without those of
+    other dates in ``output``.
     """
     reqs = tables.score_requests(spark, folder)
-    scored = score_with_models(reqs, tables.model_weights(spark, folder))
-    dates = reqs.dropDuplicates(["request_id"]).select("request_id", utc_date(F.col("requested_at")).alias("request_date"))
-    out = scored.join(dates, "request_id")
+    scored = score_with_models(reqs, tables.model_weights(spark, folder), carry=("requested_at",))
+    date = utc_date(F.col("requested_at"))
+    # Gathers each date into few files; adaptive execution splits large dates.
+    out = scored.withColumn("request_date", date).drop("requested_at").hint("rebalance", F.col("request_date"))
     target = output_dir(spark, output, "predictions")
     (
         out.write.mode("overwrite")
@@ -118,8 +120,9 @@ def score_and_write_predictions(spark: SparkSession, folder: str, output: str |
         .partitionBy("request_date")
         .parquet(target)
     )
-    written = spark.read.parquet(target)
-    return written.select(
+    dates = reqs.select(date.alias("run_date")).distinct()
+    written = spark.read.schema(out.schema).parquet(target)
+    return written.join(dates, written["request_date"].eqNullSafe(dates["run_date"]), "left_semi").select(
         "request_id", "song_id", "model_id", "prediction", "predicted_year", "status",
         F.col("request_date").cast("date"),
     )

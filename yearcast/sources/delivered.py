@@ -32,16 +32,20 @@ def delivered_line(year: str = "year", features: str = "features"):
     return F.array_join(fields, ",")
 
 
-def write_text_lines(labelled: DataFrame, target: str, by: str = "split") -> dict[str, int]:
+def write_text_lines(labelled: DataFrame, target: str, by: str = "split", values: tuple[str, ...] = ()) -> dict[str, int]:
     """Write one text folder per value of ``by`` under ``target`` (``<by>=<value>``).
 
     A single partitioned write produces all folders; mode ``overwrite``
-    replaces the folders of a previous run.  Returns lines written per value.
+    replaces the folders of a previous run.  Those of ``values`` without a line
+    get an empty folder.  Returns lines written per value.
     """
     out = labelled.select(F.col(by), delivered_line().alias("value"))
     out.write.mode("overwrite").partitionBy(by).text(target)
     counts = labelled.groupBy(by).count().collect()
-    return {r[by]: int(r["count"]) for r in counts}
+    written = {r[by]: int(r["count"]) for r in counts}
+    for value in set(values) - set(written):
+        out.select("value").limit(0).write.mode("overwrite").text(split_folder(target, value, by))
+    return written
 
 
 def split_folder(target: str, split: str, by: str = "split") -> str:
