@@ -27,6 +27,8 @@ from yearcast.sources.tables import table_path
 
 #: Wanted shares of tokens: good text by language, and text of low quality.
 TARGET_WEIGHTS = {"en": 0.54, "de": 0.14, "fr": 0.135, "es": 0.095, "low quality": 0.09}
+#: Domains whose share is an upper limit where documents are kept or dropped.
+LIMITED_DOMAINS = frozenset({"low quality"})
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -86,25 +86,56 @@ def rate(membership: Column, steps: list[list[float]], max_rate: float) -> Colum
     return F.aggregate(F.array(*[F.array(*map(F.lit, step)) for step in steps]), start, moved)
 
 
+def wanted_tokens(
+    supply: np.ndarray, weights: np.ndarray, limited: np.ndarray, *, max_rate: float, total_tokens: float | None = None
+) -> np.ndarray | None:
+    """Tokens to use of each domain; None if there is nothing to choose between.
+
+    Without ``limited`` domains the default total is the largest that needs no
+    domain more often than it occurs.  With them it is the smallest at which
+    every other domain that has a weight is used whole; what a scarce domain
+    then lacks is not taken from the others.  A limited domain gets its share
+    of the tokens used, or all it has if that is less.
+    """
+    weights = weights / weights.sum()
+    if not limited.any():
+        return weights * (total_tokens or min(s / w for s, w in zip(supply, weights, strict=True) if w))
+    free = ~limited & (weights > 0) & (supply > 0)
+    if not free.any():
+        return None
+    total = total_tokens or (supply[free] / weights[free]).max()
+    wanted = np.where(free, np.minimum(weights * total, supply * max_rate), 0.0)
+    most = wanted.sum() / weights[~limited].sum() * weights
+    return np.where(limited, np.minimum(most, supply * min(1.0, max_rate)), wanted)
+
+
 def fit_rates(
-    scored: DataFrame, targets: list[float], *, max_rate: float, total_tokens: float | None = None, most_steps: int = 30, tolerance: float = 1e-3
+    scored: DataFrame,
+    targets: list[float],
+    *,
+    max_rate: float,
+    total_tokens: float | None = None,
+    limited: list[bool] | None = None,
+    most_steps: int = 30,
+    tolerance: float = 1e-3,
 ) -> list[list[float]]:
-    """Steps whose rates bring the expected tokens per domain to the ``targets``' proportions.
+    """Steps whose rates bring the expected tokens per domain to ``wanted_tokens``.
 
-    ``scored`` has n_tokens and membership.  By default the total is the
-    largest that needs no domain more often than it occurs.  When bounds make
-    a target unreachable, the steps end where they no longer change the totals,
-    near the least-squares solution.
+    ``scored`` has n_tokens and membership.  When bounds make a target
+    unreachable, the steps end where they no longer change the totals, near the
+    least-squares solution.
     """
     n = len(targets)
     p, tokens = [F.col("membership")[i] for i in range(n)], F.col("n_tokens")
     cross = scored.agg(*[F.sum(tokens * p[i] * p[j]).alias(f"m{i}_{j}") for i in range(n) for j in range(n)], *[F.sum(tokens * x) for x in p]).first()
     spread = np.array([x or 0.0 for x in cross[: n * n]]).reshape(n, n)
     supply = np.array([x or 0.0 for x in cross[n * n :]])
-    weights = np.array(targets) / sum(targets)
     if not supply.sum():
         return []
-    wanted = weights * (total_tokens or min(s / w for s, w in zip(supply, weights, strict=True) if w))
+    bounds = np.array(limited or [False] * n)
+    wanted = wanted_tokens(supply, np.array(targets), bounds, max_rate=max_rate, total_tokens=total_tokens)
+    if wanted is None:
+        return []
     metric, steps, before = np.linalg.pinv(spread), [], np.full(n, np.inf)
     while len(steps) < most_steps:
         used = scored.select("membership", (rate(F.col("membership"), steps, max_rate) * tokens).alias("used"))
@@ -125,6 +156,7 @@ def mix_documents(
     *,
     max_rate: float = 1.0,
     total_tokens: float | None = None,
+    limited: frozenset[str] = frozenset(),
     seed: int = 42,
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_tokens, domain, membership, rate and copies.
@@ -134,6 +166,8 @@ def mix_documents(
     number of times to use the document: the rate rounded up or down by a hash
     of the id, right on average.  Domains without a target weight get weight
     zero; targets for domains that no labelled document has are left out.
+    The weights of ``limited`` domains are upper limits: then documents of other
+    domains stay, and only what a limited domain has beyond its share goes.
     Null texts count as empty and have no tokens.  Without labelled documents
     every rate is 1 and the domain is null.  Rows that share an id, or have
     none, share their rounding.  Other columns of ``docs`` are not read.
@@ -142,7 +176,8 @@ def mix_documents(
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     scored = classifier.classify(rows).select("doc_id", "n_tokens", F.col("membership").cast("array<double>").alias("membership")).checkpoint()
     targets = [float(target_weights.get(d, 0.0)) for d in classifier.domains]
-    steps = fit_rates(scored, targets, max_rate=max_rate, total_tokens=total_tokens) if sum(targets) else []
+    bounds = [d in limited for d in classifier.domains]
+    steps = fit_rates(scored, targets, max_rate=max_rate, total_tokens=total_tokens, limited=bounds) if sum(targets) else []
     names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
     likeliest = F.array_position("membership", F.array_max("membership")).cast("int")
     rounding = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
