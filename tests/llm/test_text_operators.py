@@ -128,9 +128,9 @@ def test_repeated_lines_stay_once(spark):
     out = deduplicate_lines(documents(spark, rows))
     assert out.columns == documents(spark, rows).columns
     got = {r.doc_id: r.text for r in out.where("doc_id >= 20").collect()}
-    assert got == {20: rows[-4][1], 21: f"{own[1]}\nshort", 22: f"{own[2]}\n", 23: own[3]}
-    same = sorted(str((r.doc_id, r.text)) for r in out.where("doc_id is null or doc_id < 20").collect())
-    assert same == sorted(map(str, ODD))
+    assert got == {20: rows[-4][1], 21: own[1], 22: f"{own[2]}\n", 23: own[3]}
+    rest = sorted(str((r.doc_id, r.text)) for r in out.where("doc_id is null or doc_id < 20").collect())
+    assert rest == sorted(str((i, "" if t == "one" and i != 4 else t)) for i, t in ODD)
     assert deduplicate_lines(documents(spark, [])).count() == 0
 
 

@@ -33,6 +33,8 @@ CHARACTERS_AT_ONCE = 1 << 16
 #: Pairs of lines compared at a time; a pair's number takes 12 bits.
 PAIRS_AT_ONCE = 1 << 12
 LINE_END = "\n"
+#: Any character that is not white space in Unicode's sense.
+NOT_BLANK = r"(?U)\S"
 #: Bands with more lines than this are compared as slices of about ``SLICE`` lines.
 SMALL_BAND = 48
 SLICE = 512
@@ -74,14 +76,14 @@ def _band_keys(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndar
     return keys.view(np.int64)
 
 
-def _signed_lines(batches: Iterator[pa.RecordBatch], shingle: int, min_chars: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
+def _signed_lines(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     def signed(lines: list[str]) -> pa.RecordBatch:
         ids = np.fromiter((xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), 42) for line in lines), np.uint64, len(lines))
         keys = _band_keys(lines, shingle, bands, rows)
         return pa.record_batch([pa.array(keys.ravel()), pa.array(np.repeat(ids.view(np.int64), bands))], names=["band", "line"])
 
     for batch in batches:
-        fresh = {line for text in batch.column(0).to_pylist() if text for line in text.split(LINE_END) if len(line) >= min_chars}
+        fresh = {line for text in batch.column(0).to_pylist() if text for line in text.split(LINE_END) if len(line) >= shingle}
         pending, size = [], 0
         for line in fresh:
             pending.append(line)
@@ -170,18 +172,15 @@ def line_components(
     *,
     similarity: float = 0.8,
     shingle: int = 8,
-    min_chars: int = 20,
     bands: int = 10,
     rows: int = 4,
 ) -> DataFrame:
     """(node, component) of every line that is similar to a different one.
 
-    Lines are named by the 64-bit hash of their text.  Lines under
-    ``min_chars`` characters are not compared.
+    Lines are named by the 64-bit hash of their text.  Lines shorter
+    than a shingle have none to compare.
     """
-    if min_chars < shingle:
-        raise ValueError("min_chars must be at least the shingle length")
-    sign = partial(_signed_lines, shingle=shingle, min_chars=min_chars, bands=bands, rows=rows)
+    sign = partial(_signed_lines, shingle=shingle, bands=bands, rows=rows)
     text = docs.select(F.col(text_col).cast("string").alias("text"))
     in_band = Window.partitionBy("band")
     members = (
@@ -194,7 +193,7 @@ def line_components(
     )
     texts = (
         text.select(F.explode(F.split("text", LINE_END)).alias("words"))
-        .where(F.length("words") >= min_chars)
+        .where(F.length("words") >= shingle)
         .withColumn("line", _line_id(F.col("words")))
         .join(members.select("line").distinct(), "line", "left_semi")
         .dropDuplicates(["line"])
@@ -237,23 +236,21 @@ def line_components(
     return connected_components(links.unionByName(more))
 
 
-def deduplicate_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_chars: int = 20, **parameters
-) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **parameters) -> DataFrame:
     """The rows of ``docs`` with repeated lines taken out of their texts.
 
     Lines are what line feeds separate.  Of equal lines, and of lines linked by
     a similarity of 0.8 or more, directly or through others, the first in order
-    of (document id, line number) stays; a null id comes last.  Lines under
-    ``min_chars`` characters stay everywhere.  All columns and rows are kept,
+    of (document id, line number) stays; a null id comes last.  Lines too
+    short for a shingle repeat only equal ones; blank lines stay everywhere.  All columns and rows are kept,
     whatever their names; null texts stay null, and a text may become empty.
     Rows that share an id share the fate of lines in the same place.
     ``parameters`` are those of ``line_components``.
     """
-    components = line_components(docs, text_col, min_chars=min_chars, **parameters)
+    components = line_components(docs, text_col, **parameters)
     lines = (
         docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), LINE_END)).alias("at", "words"))
-        .where(F.length("words") >= min_chars)
+        .where(F.col("words").rlike(NOT_BLANK))
         .select("id", "at", _line_id(F.col("words")).alias("line"))
     )
     placed = lines.join(components, lines["line"] == components["node"], "left").select(
