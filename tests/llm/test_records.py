@@ -1,5 +1,6 @@
 """Operators on vectors, conversations and web captures, on small made-up rows."""
 
+import hashlib
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -45,6 +46,23 @@ def test_conversations_of_odd_rows(spark):
     assert format_conversations(table.limit(0)).count() == 0
 
 
+def test_no_row_holds_more_than_a_turn(spark):
+    # Made-up turns; a third of them have no conversation id.
+    said = [(i % 3 or None, i, ("user", "assistant")[i // 3 % 2], f"text {i}") for i in range(3000)]
+    table = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
+    assert format_conversations(table).selectExpr("max(size(segments))").first()[0] == 3
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r.conv_id: r for r in conversation_digests(table).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got.keys() == {None, 1, 2}
+    for conv_id, row in got.items():
+        turns = [(role, text) for i, _, role, text in said if i == conv_id]
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        assert (row.n_turns, row.wrong_turn, row.turns_sha256) == (1000, None, hashlib.sha256(whole.encode()).hexdigest())
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda n: datetime(2026, 1, 1) + timedelta(days=n)
     tag = lambda value, *more: [("ETag", value), *more]

@@ -57,19 +57,23 @@ class ChatTemplate:
     def unescape(text: str) -> str:
         return re.sub(f"{re.escape(ESCAPE)}(.)", r"\1", text, flags=re.DOTALL)
 
+    def allows(self, role: str, before: str) -> bool:
+        """Whether a turn of ``role`` may follow one of ``before``, the empty name at the start."""
+        return role in self.follows.get(before, ())
+
+    def turn_segments(self, role: str, text: str) -> list[tuple[str, bool]]:
+        """Segments (text, trained) of one turn."""
+        if role in self.turns:
+            opening, closing, trained = self.turns[role]
+        else:
+            opening, closing, trained = self.other[0] + self.escape(role) + self.name_end, self.other[1], False
+        return [(opening, False), (self.escape(text), trained), (closing, False)]
+
     def segments(self, turns: list[tuple[str, str]]) -> tuple[list[tuple[str, bool]], int | None]:
         """Segments (text, trained) of (role, text) turns, and the first turn out of order."""
-        out, state, wrong = [], "", None
-        for at, (role, text) in enumerate(turns):
-            if wrong is None and role not in self.follows.get(state, ()):
-                wrong = at
-            state = role
-            if role in self.turns:
-                opening, closing, trained = self.turns[role]
-            else:
-                opening, closing, trained = self.other[0] + self.escape(role) + self.name_end, self.other[1], False
-            out += [(opening, False), (self.escape(text), trained), (closing, False)]
-        return out, wrong
+        before = ["", *(role for role, _ in turns)]
+        wrong = next((at for at, (role, _) in enumerate(turns) if not self.allows(role, before[at])), None)
+        return [segment for role, text in turns for segment in self.turn_segments(role, text)], wrong
 
     def read(self, formatted: str) -> list[tuple[str, str]]:
         """The (role, text) turns of a formatted text."""
@@ -93,30 +97,45 @@ INSTRUCTION_TEMPLATE = ChatTemplate(
     follows={"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)},
 )
 
-FORMATTED = "conv_id long, segments array<struct<text: string, trained: boolean>>, wrong_turn int"
+FORMATTED = "conv_id long, position long, segments array<struct<text: string, trained: boolean>>, allowed boolean"
 
 
 def format_conversations(rows: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """One row per conversation: conv_id, segments (text, trained) and wrong_turn.
+    """One row per turn: conv_id, position (from 0), segments (text, trained) and allowed.
 
     ``rows`` has conv_id, turn, role and text.  Turns are ordered by ``turn``,
     nulls last, and on a tie by role and text; repeated rows are turns of
-    their own.  Null roles and texts count as empty.  ``wrong_turn`` is the
-    position of the first turn that the template does not allow there, or null;
-    such conversations are formatted all the same.  Rows without a conv_id
-    form one conversation.  Other columns are not read.
+    their own.  Null roles and texts count as empty.  ``allowed`` says whether
+    the template lets the turn follow the one before; others are formatted all
+    the same.  Rows without a conv_id form one conversation.  Other columns are
+    not read.
+
+    The turns of a conversation stand in order in one partition.  They are
+    sorted on disk and formatted one by one, so a conversation may be larger
+    than memory.
     """
-    turn = F.struct(
-        F.col("turn").isNull().alias("last"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    turns = rows.select(
+        F.col("conv_id").cast("long").alias("conv_id"),
+        F.col("turn").isNull().alias("last"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
-    whole = rows.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "last", "turn", "role", "text").select("conv_id", "role", "text")
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.list_(pa.struct([("text", pa.string()), ("trained", pa.bool_())])), pa.int32()]
+        kinds = [pa.int64(), pa.int64(), pa.list_(pa.struct([("text", pa.string()), ("trained", pa.bool_())])), pa.bool_()]
+        names = ["conv_id", "position", "segments", "allowed"]
+        current, position, before = None, 0, ""
         for batch in batches:
-            made = [template.segments([(t["role"], t["text"]) for t in turns]) for turns in batch.column(1).to_pylist()]
-            segments = [[{"text": text, "trained": trained} for text, trained in parts] for parts, _ in made]
-            columns = [batch.column(0), pa.array(segments, kinds[1]), pa.array([wrong for _, wrong in made], kinds[2])]
-            yield pa.record_batch(columns, names=["conv_id", "segments", "wrong_turn"])
-
-    return whole.mapInArrow(formatted, FORMATTED)
+            made = []
+            for conv_id, role, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if conv_id != current:
+                    current, position, before = conv_id, 0, ""
+                segments = [{"text": part, "trained": trained} for part, trained in template.turn_segments(role, text)]
+                made.append((conv_id, position, segments, template.allows(role, before)))
+                position, before = position + 1, role
+            columns = zip(*made, strict=True) if made else [[]] * len(kinds)
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+    return ordered.mapInArrow(formatted, FORMATTED)

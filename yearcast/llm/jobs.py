@@ -105,22 +105,39 @@ def conversation_digests(conversations: DataFrame, template: ChatTemplate = INST
     that a model is trained on), formatted_chars and wrong_turn.
     """
 
-    def sha256(text: str) -> str:
-        return hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int32()]
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "wrong_turn"]
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ended() -> tuple:
+            return conv_id, n_turns, said.hexdigest(), loss_chars, loss.hexdigest(), chars, wrong
+
+        said = None
         for batch in batches:
             rows = []
-            for conv_id, segments, wrong in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for now, position, segments, allowed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if position == 0:
+                    if said is not None:
+                        rows.append(ended())
+                    conv_id, n_turns, loss_chars, chars, wrong = now, 0, 0, 0, None
+                    said, loss = hashlib.sha256(), hashlib.sha256()
+                if wrong is None and not allowed:
+                    wrong = position
                 whole = "".join(s["text"] for s in segments)
-                turns = template.read(whole)
-                loss = "".join(template.unescape(s["text"]) for s in segments if s["trained"])
-                said = "".join(f"{role}\n{text}\n" for role, text in turns)
-                rows.append((conv_id, len(turns), sha256(said), len(loss), sha256(loss), len(whole), wrong))
-            kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int32()]
-            names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "wrong_turn"]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+                chars += len(whole)
+                for role, text in template.read(whole):
+                    n_turns += 1
+                    said.update(f"{role}\n{text}\n".encode("utf-8", "replace"))
+                for text in (template.unescape(s["text"]) for s in segments if s["trained"]):
+                    loss_chars += len(text)
+                    loss.update(text.encode("utf-8", "replace"))
+            if rows:
+                yield table(rows)
+        if said is not None:
+            yield table([ended()])
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, wrong_turn int"
     return format_conversations(conversations, template).mapInArrow(digests, schema)
