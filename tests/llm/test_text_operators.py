@@ -158,6 +158,13 @@ def test_mixing_meets_its_targets(spark):
     assert len(odd) == len(ODD) and {r.copies for r in odd} == {1}
 
 
+def test_words_end_at_any_white_space(spark):
+    labelled = spark.createDataFrame([], "doc_id long, domain string")
+    rows = [(1, "one\ntwo\tthree  four\r\n"), (2, " \n"), (3, None), (4, "one two")]
+    mixed = mix_documents(documents(spark, rows), labelled, {"a": 1.0}).collect()
+    assert {r.doc_id: r.n_tokens for r in mixed} == {1: 4, 2: 0, 3: 0, 4: 2}
+
+
 def test_licence_notices_are_found(spark):
     rows = ODD + [(30 + i, words(i, 40) + "\n" + words(i + 50, 9)) for i in range(50)]
     rows += [(100, words(1, 9) + "\nReleased under the MIT License."), (101, "We lost the license plate of the car.")]

@@ -22,12 +22,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearcast.llm.exact_dedup import WHITE_SPACE_RUN
+
 TERM_BUCKETS = 1 << 12
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:
     """Rows with a ``text`` get their ``words`` and hashed ``terms``; null is empty."""
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), " ")
+    trimmed = F.btrim(F.lower(F.coalesce("text", F.lit(""))), F.lit(" \t\n\v\f\r"))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_SPACE_RUN))
     terms = HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="words", outputCol="terms")
     return terms.transform(rows.withColumn("words", words))
 
@@ -40,8 +43,8 @@ class DomainClassifier:
     model: LogisticRegressionModel | None
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Add ``n_tokens`` (words between spaces) and ``membership`` (a probability per domain) to rows with a ``text``."""
-        named = _with_terms(rows).withColumn("n_tokens", F.when(F.col("text") != "", F.size("words")).otherwise(0).cast("long")).drop("words")
+        """Add ``n_tokens`` (words between white space) and ``membership`` (a probability per domain) to rows with a ``text``."""
+        named = _with_terms(rows).withColumn("n_tokens", F.size("words").cast("long")).drop("words")
         if self.model is None:
             return named.drop("terms").withColumn("membership", F.array(*[F.lit(1.0) for _ in self.domains]))
         scored = self.model.transform(named).withColumn("membership", vector_to_array("probability"))
