@@ -170,3 +170,10 @@ def test_licence_notices_are_found(spark):
     rows += [(100, words(1, 9) + "\nReleased under the MIT License."), (101, "We lost the license plate of the car.")]
     found = find_licences(documents(spark, rows)).collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(100, 1, "MIT")]
+
+
+def test_short_licence_notices_are_found(spark):
+    rows = [(30 + i, words(i, 40) + "\n" + words(i + 50, 9)) for i in range(50)]
+    rows += [(1, "Text available under CC BY 4.0."), (2, "Published under CC BY-NC 4.0.")]
+    found = {(r.doc_id, r.paragraph, r.family) for r in find_licences(documents(spark, rows)).collect()}
+    assert found == {(1, 0, "CC-BY"), (2, 0, "CC-BY-NC")}

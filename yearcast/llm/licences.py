@@ -35,8 +35,6 @@ NOTICES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 UNKNOWN = "unknown"
-#: Every notice names a licence or says what is permitted; paragraphs without such a word are none.
-CUES = r"(?i)licen[cs]e|permission|permitted|redistribut"
 TERM_BUCKETS = 1 << 14
 LINE_END = "\n"
 
@@ -69,7 +67,7 @@ def find_licences(
 ) -> DataFrame:
     """One row per licence notice: doc_id, paragraph (from 0), family, probability, overlap, notice.
 
-    Paragraphs are what line feeds separate; a notice has one of the ``CUES``.  ``overlap`` is the share of the
+    Paragraphs are what line feeds separate.  ``overlap`` is the share of the
     word pairs of the family's closest notice that the paragraph has, and must
     reach the given value.  ``unknown_rows`` bounds the sample from which
     ``unknown`` is learned, ``false_share`` is the share of it that may reach
@@ -82,7 +80,7 @@ def find_licences(
     known = notices.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(variants - 1)))).select("family", F.when(F.col("variant") == 0, F.col("words")).otherwise(kept).alias("words"))
     lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col).cast("string"), LINE_END)).alias("paragraph", "notice"))
     pairs = _with_pairs(notices).select("family", "pairs").collect()
-    paragraphs = _with_pairs(lines.where(F.col("notice").rlike(CUES)).withColumn("words", words_of(F.col("notice"))))
+    paragraphs = _with_pairs(lines.withColumn("words", words_of(F.col("notice"))))
 
     def shares(family: Column | None = None) -> Column:
         """Largest share of a notice's word pairs among ``pairs``; of one family's notices if given."""
@@ -96,7 +94,7 @@ def find_licences(
     # Notices in the sample would teach the wrong class; those that match one are left out.
     texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text is not null").orderBy(F.xxhash64("text")).limit(unknown_rows // 10)
     unknown = texts.select(F.explode(F.split("text", LINE_END)).alias("notice")).limit(unknown_rows)
-    unknown = _with_pairs(unknown.withColumn("words", words_of(F.col("notice")))).where(~F.col("notice").rlike(CUES) | (shares() < overlap))
+    unknown = _with_pairs(unknown.withColumn("words", words_of(F.col("notice")))).where(shares() < overlap)
     families = sorted({family for family, _ in NOTICES}) + [UNKNOWN]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
     rows = _with_terms(_with_pairs(known).unionByName(unknown.select(F.lit(UNKNOWN).alias("family"), "words", "pairs"))).select(number.alias("label"), "terms").checkpoint()
