@@ -177,3 +177,13 @@ def test_short_licence_notices_are_found(spark):
     rows += [(1, "Text available under CC BY 4.0."), (2, "Published under CC BY-NC 4.0.")]
     found = {(r.doc_id, r.paragraph, r.family) for r in find_licences(documents(spark, rows)).collect()}
     assert found == {(1, 0, "CC-BY"), (2, 0, "CC-BY-NC")}
+
+
+def test_wrapped_licence_notices_are_found(spark):
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    rows = [(30 + i, words(i, 40) + "\n" + words(i + 50, 9)) for i in range(50)]
+    rows += [(1, "Text available under CC BY 4.0."), (2, "Published under CC BY-NC 4.0."), (3, f"{words(1, 9)}\n\n{gpl}\n{words(2, 9)}\n\n{gpl}"), (4, f"{bsd}\n\n{words(3, 9)}")]
+    rows += [(5, "Released under the MIT License.\nReleased under the MIT License."), (6, gpl.replace("\n", "\n\n"))]
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in find_licences(documents(spark, rows)).collect())
+    assert found == [(1, 0, "CC-BY"), (2, 0, "CC-BY-NC"), (3, 2, "GPL"), (3, 6, "GPL"), (4, 0, "BSD"), (5, 0, "MIT"), (5, 1, "MIT")]

@@ -7,6 +7,11 @@ the documents' own paragraphs.  The probability from which a family counts is
 calibrated so that few sampled unknown paragraphs reach it.  A comparison with
 the family's notices then confirms each prediction.
 
+That comparison also chooses what is classified at all: more text never has
+fewer of a notice's word pairs, so a document that has too few of every notice
+holds none in any of its lines.  Notices may be wrapped: neighbouring lines are
+read together, up to a blank line or the length of the longest notice.
+
 Everything runs as DataFrame and ML operations in the JVM.
 """
 
@@ -55,6 +60,53 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="grams", outputCol="terms").transform(both).drop("grams")
 
 
+def _blocks(texts: DataFrame, longest: int) -> DataFrame:
+    """Each line by itself and with the lines after it: row, doc_id, paragraph, lines, notice, words.
+
+    A block ends before a line without words, and with the line that a notice
+    of ``longest`` words from the first line on can reach.
+    """
+    read = F.transform(F.split("text", LINE_END), lambda x: F.struct(x.alias("line"), words_of(x).alias("words")))
+    ahead = F.transform("read", lambda _, i: F.slice("read", i + 1, F.lit(longest)))
+    starts = texts.select("row", "doc_id", read.alias("read")).select("row", "doc_id", F.posexplode(ahead).alias("paragraph", "ahead"))
+
+    def reached(n: Column) -> Column:
+        between = F.aggregate(F.slice("ahead", F.lit(2), F.greatest(n - 2, F.lit(0))), F.lit(0), lambda total, x: total + F.size(x["words"]))
+        return F.forall(F.slice("ahead", F.lit(1), n), lambda x: x["words"][0] != "") & (between < longest - 1)
+
+    first = F.slice("ahead", F.lit(1), F.col("lines"))
+    return starts.select("*", F.explode(F.filter(F.sequence(F.lit(1), F.size("ahead")), reached)).alias("lines")).select(
+        "row",
+        "doc_id",
+        "paragraph",
+        "lines",
+        F.array_join(F.transform(first, lambda x: x["line"]), LINE_END).alias("notice"),
+        F.flatten(F.transform(first, lambda x: x["words"])).alias("words"),
+    )
+
+
+def _without_overlaps(found: DataFrame) -> DataFrame:
+    """The best of the blocks that show the same notice: single lines first, then the closest and shortest.
+
+    Blocks show the same notice if they share a line and are of one family, or
+    if one lies within the other.
+    """
+    order = [(F.col("lines") > 1).alias("joined"), (-F.col("overlap")).alias("distance"), "lines", "paragraph"]
+    hits = found.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(F.struct(*order, "family", "probability", "overlap", "notice"))).alias("hits"))
+
+    def same(a: Column, b: Column) -> Column:
+        a_first, b_first = a["paragraph"], b["paragraph"]
+        a_end, b_end = a_first + a["lines"], b_first + b["lines"]
+        within = ((a_first <= b_first) & (b_end <= a_end)) | ((b_first <= a_first) & (a_end <= b_end))
+        return within | ((a["family"] == b["family"]) & (a_first < b_end) & (b_first < a_end))
+
+    def add(kept: Column, hit: Column) -> Column:
+        return F.when(F.exists(kept, lambda x: same(x, hit)), kept).otherwise(F.concat(kept, F.array(hit)))
+
+    best = F.aggregate("hits", F.filter("hits", lambda _: F.lit(False)), add)
+    return hits.select("doc_id", F.explode(best).alias("hit")).select("doc_id", *[f"hit.{c}" for c in ("paragraph", "family", "probability", "overlap", "notice")])
+
+
 def find_licences(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -67,34 +119,42 @@ def find_licences(
 ) -> DataFrame:
     """One row per licence notice: doc_id, paragraph (from 0), family, probability, overlap, notice.
 
-    Paragraphs are what line feeds separate.  ``overlap`` is the share of the
-    word pairs of the family's closest notice that the paragraph has, and must
-    reach the given value.  ``unknown_rows`` bounds the sample from which
-    ``unknown`` is learned, ``false_share`` is the share of it that may reach
-    the calibrated probability.  Null and empty texts have no notices; repeated
-    rows and rows without an id are searched like any other.
+    Paragraphs are what line feeds separate; of a notice wrapped over several,
+    ``paragraph`` is the first and ``notice`` has them all.  ``overlap`` is the
+    share of the word pairs of the family's closest notice that the text has,
+    and must reach the given value.  ``unknown_rows`` bounds the sample from
+    which ``unknown`` is learned, ``false_share`` is the share of it that may
+    reach the calibrated probability.  Null and empty texts have no notices;
+    repeated rows and rows without an id are searched like any other.
     """
     spark = docs.sparkSession
     notices = spark.createDataFrame(list(NOTICES), "family string, notice string").withColumn("words", words_of(F.col("notice")))
     kept = F.filter("words", lambda w: F.pmod(F.xxhash64(w, "variant"), F.lit(10)) > F.pmod("variant", F.lit(4)))
     known = notices.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(variants - 1)))).select("family", F.when(F.col("variant") == 0, F.col("words")).otherwise(kept).alias("words"))
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col).cast("string"), LINE_END)).alias("paragraph", "notice"))
     pairs = _with_pairs(notices).select("family", "pairs").collect()
-    paragraphs = _with_pairs(lines.withColumn("words", words_of(F.col("notice"))))
+    longest = 1 + max(len(r["pairs"]) for r in pairs)
+    all_pairs = F.array(*map(F.lit, sorted({pair for r in pairs for pair in r["pairs"]})))
 
-    def shares(family: Column | None = None) -> Column:
-        """Largest share of a notice's word pairs among ``pairs``; of one family's notices if given."""
+    def shares(has: Column, family: Column | None = None) -> Column:
+        """Largest share of a notice's word pairs among those given; of one family's notices if given."""
         each = []
         for r in pairs:
             wanted = sorted(set(r["pairs"]))
-            share = F.size(F.array_intersect("pairs", F.array(*map(F.lit, wanted)))) / len(wanted)
+            share = F.size(F.array_intersect(has, F.array(*map(F.lit, wanted)))) / len(wanted)
             each.append(share if family is None else F.when(family == r["family"], share).otherwise(0.0))
         return F.greatest(*each)
 
-    # Notices in the sample would teach the wrong class; those that match one are left out.
-    texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text is not null").orderBy(F.xxhash64("text")).limit(unknown_rows // 10)
-    unknown = texts.select(F.explode(F.split("text", LINE_END)).alias("notice")).limit(unknown_rows)
-    unknown = _with_pairs(unknown.withColumn("words", words_of(F.col("notice")))).where(shares() < overlap)
+    # The lambda's variable holds the few pairs in question, so that they are looked up once.
+    may_match = F.exists(F.array(F.array_intersect("pairs", all_pairs)), lambda has: shares(has) >= overlap)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    near = _with_pairs(texts.withColumn("words", words_of(F.coalesce("text", F.lit(""))))).where(may_match).select("doc_id", "text", F.monotonically_increasing_id().alias("row")).checkpoint()
+    blocks = _with_pairs(_blocks(near, longest)).where(may_match)
+
+    # Notices in the sample would teach the wrong class; lines that match one or are mostly part of one are left out.
+    sampled = texts.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(unknown_rows // 10)
+    unknown = sampled.select(F.explode(F.split("text", LINE_END)).alias("notice")).limit(unknown_rows)
+    part = (F.size("pairs") > 0) & (F.size(F.array_intersect("pairs", all_pairs)) >= overlap * F.size("pairs"))
+    unknown = _with_pairs(unknown.withColumn("words", words_of(F.col("notice")))).where(~may_match & ~part)
     families = sorted({family for family, _ in NOTICES}) + [UNKNOWN]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
     rows = _with_terms(_with_pairs(known).unionByName(unknown.select(F.lit(UNKNOWN).alias("family"), "words", "pairs"))).select(number.alias("label"), "terms").checkpoint()
@@ -112,9 +172,5 @@ def find_licences(
 
     cut = scored(rows.where(F.col("label") == len(families) - 1)).approxQuantile("probability", [1 - false_share], 1e-4)
     least = max([0.2, *cut])
-    found = scored(_with_terms(paragraphs)).where(F.col("probability") >= least)
-    return (
-        found.withColumn("overlap", shares(F.col("family")))
-        .where(F.col("overlap") >= overlap)
-        .select("doc_id", "paragraph", "family", "probability", "overlap", "notice")
-    )
+    found = scored(_with_terms(blocks)).where(F.col("probability") >= least)
+    return _without_overlaps(found.withColumn("overlap", shares(F.col("pairs"), F.col("family"))).where(F.col("overlap") >= overlap))
