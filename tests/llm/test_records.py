@@ -4,6 +4,8 @@ import hashlib
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from yearcast.llm.chat_format import INSTRUCTION_TEMPLATE, format_conversations
 from yearcast.llm.embedding_dedup import near_duplicate_vectors
@@ -29,6 +31,23 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].kept for i in [*range(2000, 2006), 3000])
 
 
+def test_lone_pairs_in_a_dense_cone_are_found(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    # A third of the vectors has mutual cosines near 0.85, in pairs at 0.935.
+    first = unit(rng.normal(size=(3000, 191)))
+    other = rng.normal(size=first.shape)
+    other = unit(other - (other * first).sum(axis=1, keepdims=True) * first)
+    share = (0.935 - 0.85) / 0.15
+    aside = np.concatenate([first, share * first + np.sqrt(1 - share**2) * other])
+    cone = np.column_stack([np.full(6000, np.sqrt(0.85)), np.sqrt(0.15) * aside])
+    vectors = np.concatenate([cone, rng.normal(size=(12000, 192))])
+    table = pa.table({"vec_id": np.arange(18000), "embedding": list(vectors), "label": np.zeros(18000, dtype=np.int32)})
+    pq.write_table(table, tmp_path / "vectors.parquet")
+    got = near_duplicate_vectors(spark.read.parquet(str(tmp_path / "vectors.parquet"))).where("vec_id >= 3000 and vec_id < 6000")
+    assert got.where("component_id <> vec_id - 3000 or n_links <> 1").count() <= 3
+
+
 def test_chat_text_reads_back():
     # Made-up turns with markers and escapes inside their texts.
     turns = [("user", "a\\[INST]b</s>[/INST"), ("assistant", "[ROLE]x[TEXT]\\\\"), ("to[TEXT]ol", "<"), ("", "[[/INST]"), ("system", "")]

@@ -7,8 +7,12 @@ the order is cut into tiles, and a task compares one tile with itself and the
 next.  Verified links of all passes are united into components.  Links of a
 vector all lie in its component, so they are then counted there, in blocks.
 
-The number of passes follows from the table's size such that two vectors at
-the threshold meet in one of them with the wanted probability.
+The first number of passes follows from the table's size as if vectors were
+spread evenly.  Where they are crowded, more of them share a key's leading signs
+and neighbours may lie too far apart.  So each vector's chance of having missed
+a partner is measured from the keys around it, and vectors that may have missed
+one go on among themselves: through more passes, or compared pair by pair where
+that is less work.
 """
 
 from __future__ import annotations
@@ -17,13 +21,17 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearcast.llm.components import connected_components, spanning_links
 
 TILE = 512
 KEY_BITS = 62
+#: Passes made at a time.
+MOST_PASSES = 24
+#: Vectors per block where all pairs are compared.
+BLOCK = 2048
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -50,15 +58,56 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str, label_col:
     )
 
 
+def _same_sign(cosine: float) -> float:
+    """Probability that a random hyperplane has two vectors on one side."""
+    return 1 - math.acos(cosine) / math.pi
+
+
 def passes_needed(rows: int, cosine: float, miss: float) -> int:
     """Passes after which a pair at the threshold has been missed with probability ``miss``."""
-    same_sign = 1 - math.acos(cosine) / math.pi
-    meets = same_sign ** max(1.0, math.log2(max(2, rows) / TILE))
+    meets = _same_sign(cosine) ** max(1.0, math.log2(max(2, rows) / TILE))
     return max(4, math.ceil(math.log(miss) / math.log(1 - min(meets, 0.99))))
 
 
-def _window_links(nodes: DataFrame, passes: int, cosine: float, seed: int) -> DataFrame:
-    """Links between neighbours in each pass's order, at most one per vector, tile and pass."""
+def _linked(group: pa.Table, cosine: float) -> pa.Table:
+    """Links that connect what is similar in a group, fewer than it has vectors."""
+    found = [np.zeros((2, 0), dtype=np.int64)]
+    node = group.column("node").to_numpy()
+    kind = [f"{label}/{size}" for label, size in zip(group.column("label").to_pylist(), group.column("size").to_pylist(), strict=True)]
+    kinds = np.array(kind)
+    for value in set(kind):
+        at = np.flatnonzero(kinds == value)
+        unit = _matrix(group.column("vector").take(pa.array(at)))
+        member, root = spanning_links(unit @ unit.T >= cosine)
+        found.append(node[at][np.stack([member, root])])
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _log_missed(tiles: DataFrame, cosine: float) -> DataFrame:
+    """(node, gain): logarithm of the chance that a vector missed a partner at the threshold in all passes.
+
+    A vector meets all of its own and the two adjacent tiles.  Its partner is
+    there if both share one more leading sign than the vector shares with the
+    nearest keys beyond.
+    """
+    key = F.struct("pass", "kind", "key")
+    ends = tiles.groupBy("tile").agg(F.min_by(key, "rank").alias("first"), F.max_by(key, "rank").alias("last")).checkpoint()
+    after = ends.select((F.col("tile") - 2).alias("tile"), F.col("first").alias("after"))
+    before = ends.select((F.col("tile") + 2).alias("tile"), F.col("last").alias("before"))
+
+    def signs(beyond: str) -> Column:
+        differs = F.col("key").bitwiseXOR(F.col(f"{beyond}.key"))
+        same_order = (F.col(f"{beyond}.pass") == F.col("pass")) & (F.col(f"{beyond}.kind") == F.col("kind"))
+        return F.when(same_order, KEY_BITS + 1 - F.when(differs == 0, 0).otherwise(F.length(F.bin(differs)))).otherwise(0)
+
+    needed = F.greatest(signs("after"), signs("before"))
+    meets = F.when(needed > KEY_BITS, 0.0).otherwise(F.least(F.pow(F.lit(_same_sign(cosine)), needed), F.lit(1 - 1e-9)))
+    return tiles.join(after, "tile", "left").join(before, "tile", "left").groupBy("node").agg(F.sum(F.log1p(-meets)).alias("gain"))
+
+
+def _window_links(nodes: DataFrame, passes: int, cosine: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Links between neighbours in each pass's order, at most one per vector, tile and pass; and ``_log_missed``."""
 
     def keys(batches):
         for batch in batches:
@@ -78,7 +127,7 @@ def _window_links(nodes: DataFrame, passes: int, cosine: float, seed: int) -> Da
         .select("node", "label", "size", F.posexplode("keys").alias("pass", "key"))
         .repartitionByRange(_partitions(nodes), "pass", "label", "size", "key", "node")
         .sortWithinPartitions("pass", "label", "size", "key", "node")
-        .select("node", "pass", F.monotonically_increasing_id().alias("place"))
+        .select("node", "pass", F.xxhash64("label", "size").alias("kind"), "key", F.monotonically_increasing_id().alias("place"))
         .checkpoint()
     )
     # One number per partition turns places into ranks without gaps.
@@ -90,30 +139,62 @@ def _window_links(nodes: DataFrame, passes: int, cosine: float, seed: int) -> Da
         before += n
     offset = F.element_at(F.create_map(*[F.lit(x) for pair in offsets.items() for x in pair]), part) if offsets else F.lit(0)
     rank = offset + F.col("place").bitwiseAND((1 << 33) - 1)
-    tiles = ordered.select("node", "pass", F.floor(rank / TILE).alias("tile"))
-
-    def compare(group: pa.Table) -> pa.Table:
-        found = [np.zeros((2, 0), dtype=np.int64)]
-        node = group.column("node").to_numpy()
-        kind = [f"{label}/{size}" for label, size in zip(group.column("label").to_pylist(), group.column("size").to_pylist(), strict=True)]
-        kinds = np.array(kind)
-        for value in set(kind):
-            at = np.flatnonzero(kinds == value)
-            unit = _matrix(group.column("vector").take(pa.array(at)))
-            member, root = spanning_links(unit @ unit.T >= cosine)
-            found.append(node[at][np.stack([member, root])])
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": a, "b": b})
+    tiles = ordered.select("node", "pass", "kind", "key", rank.alias("rank"), F.floor(rank / TILE).alias("tile"))
 
-    return (
+    links = (
         tiles.select("node", "pass", F.explode(F.array(F.col("tile"), F.col("tile") - 1)).alias("tile"))
         .join(nodes.select("node", "label", "size", "vector"), "node")
         .repartition(_partitions(nodes), "pass", "tile")
         .groupBy("pass", "tile")
-        .applyInArrow(compare, "a long, b long")
+        .applyInArrow(lambda group: _linked(group, cosine), "a long, b long")
+    )
+    return links, _log_missed(tiles, cosine)
+
+
+def _all_links(nodes: DataFrame, cosine: float) -> DataFrame:
+    """Links found by comparing every pair of vectors of a label, in blocks of about ``BLOCK``."""
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    facing = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))
+    return (
+        nodes.join(nodes.groupBy("label", "size").agg(F.count(F.lit(1)).alias("members")), ["label", "size"])
+        .select("node", "label", "size", "vector", F.explode(facing).alias("pair"))
+        .repartition(_partitions(nodes), "label", "size", "pair")
+        .groupBy("label", "size", "pair")
+        .applyInArrow(lambda group: _linked(group, cosine), "a long, b long")
     )
 
 
+def _largest(nodes: DataFrame) -> int:
+    """Vectors of the most frequent label and size."""
+    return nodes.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
+
+
+def _find_links(nodes: DataFrame, cosine: float, miss: float, seed: int) -> DataFrame:
+    """Links that connect all similar vectors, but for pairs missed with probability ``miss`` at most."""
+    open_nodes = nodes.withColumn("missed", F.lit(0.0))
+    passes, links = passes_needed(_largest(nodes), cosine, miss), None
+    while True:
+        found, gains = _window_links(open_nodes, passes, cosine, seed)
+        found = found.checkpoint()
+        links = found if links is None else links.unionByName(found)
+        open_nodes = (
+            open_nodes.join(gains, "node")
+            .withColumn("missed", F.col("missed") + F.col("gain"))
+            .where(F.col("missed") > math.log(miss))
+            .select(*nodes.columns, "missed", (F.col("gain") / passes).alias("per_pass"))
+            .checkpoint()
+        )
+        missed, per_pass = open_nodes.agg(F.avg("missed"), F.avg("per_pass")).first()
+        if missed is None:
+            return links
+        more = (math.log(miss) - missed) / per_pass if per_pass else math.inf
+        # A pass copies each vector twice, a comparison of all pairs once per block.
+        if _largest(open_nodes) / BLOCK <= 2 * max(1.0, more):
+            return links.unionByName(_all_links(open_nodes, cosine).checkpoint())
+        open_nodes, passes, seed = open_nodes.drop("per_pass"), min(MOST_PASSES, max(1, math.ceil(more))), seed + 1
+
+
 def _count_links(nodes: DataFrame, cosine: float) -> DataFrame:
     """(node, links): rows of other vectors linked to each vector, counted within components.
 
@@ -176,9 +257,7 @@ def near_duplicate_vectors(
     are copies of each other.  An empty table gives an empty result.
     """
     nodes = usable_vectors(vectors, id_col, vector_col, label_col).checkpoint()
-    largest = nodes.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
-    links = _window_links(nodes, passes_needed(largest, cosine, miss), cosine, seed)
-    found = connected_components(links.checkpoint()).select("node", "component")
+    found = connected_components(_find_links(nodes, cosine, miss, seed)).select("node", "component")
     placed = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
     counted = placed.join(_count_links(placed, cosine), "node", "left").select(
         "label", "vector", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
