@@ -15,7 +15,7 @@ from yearcast.llm import golay
 from yearcast.llm.components import connected_components
 from yearcast.llm.exact_dedup import deduplicate_exact
 from yearcast.llm.licences import find_licences
-from yearcast.llm.line_dedup import deduplicate_lines, jaccard, similar_lines
+from yearcast.llm.line_dedup import _band_keys, deduplicate_lines, jaccard, similar_lines
 from yearcast.llm.mixing import mix_documents
 from yearcast.llm.packing import pack_documents
 from yearcast.llm.simhash import fingerprint, fuzzy_keys, simhash_groups
@@ -134,6 +134,78 @@ def test_repeated_lines_stay_once(spark):
     assert deduplicate_lines(documents(spark, [])).count() == 0
 
 
+def test_lines_found_nowhere_else_stay(spark):
+    # Rows without an id, rows that share one, and a row that is stored twice.
+    only = ["words that stand nowhere else", "another line found only here", "a third line of its own"]
+    rows = [(None, only[0]), (None, "said twice"), (7, "said twice\nfirst text of id seven"), (7, f"second text of id seven\n{only[1]}")]
+    rows += [(9, f"{only[2]}\n\nsaid twice")] * 2
+    got = [(r.doc_id, r.text) for r in deduplicate_lines(documents(spark, rows)).collect()]
+    want = [(None, only[0]), (None, ""), rows[2], rows[3], (9, f"{only[2]}\n"), (9, "")]
+    assert sorted(map(str, got)) == sorted(map(str, want))
+
+
+def brute_force_lines(rows, shingle, least):
+    """Texts without repeated lines, from all pairs of distinct lines; ids are unique."""
+    sets = {line: {line[i : i + shingle] for i in range(len(line) - shingle + 1)} for _, t in rows for line in t.split("\n") if line.strip()}
+    group = {line: {line} for line in sets}
+    for a, x in sets.items():
+        for b, y in sets.items():
+            if x and y and group[a] is not group[b] and len(x & y) >= least * len(x | y):
+                group[a] |= group[b]
+                for line in group[b]:
+                    group[line] = group[a]
+    seen, out = set(), {}
+    for i, t in sorted(rows):
+        left = []
+        for line in t.split("\n"):
+            if not line.strip() or id(group[line]) not in seen:
+                left.append(line)
+            if line.strip():
+                seen.add(id(group[line]))
+        out[i] = "\n".join(left)
+    return out
+
+
+def test_repeated_lines_match_brute_force(spark):
+    rng = random.Random(8)
+    pool = [words(100 + i, rng.randint(1, 25)) for i in range(150)]
+    # A family of many variants, each a few letters from another one.
+    family = [words(99, 30)]
+    for _ in range(150):
+        changed = list(rng.choice(family))
+        changed[rng.randrange(len(changed))] = rng.choice("XYZ")
+        family.append("".join(changed))
+    edit = lambda line: line.replace(rng.choice(line), rng.choice("xyz"), 1)
+    lines = lambda: [edit(rng.choice(pool)) if rng.random() < 0.5 else rng.choice(pool + family + ["", " "]) for _ in range(rng.randint(1, 6))]
+    rows = [(i, "\n".join(lines())) for i in range(400)]
+    got = {r.doc_id: r.text for r in deduplicate_lines(documents(spark, rows)).collect()}
+    want = brute_force_lines(rows, 8, 0.8)
+    assert sum(got[i] != want[i] for i in want) <= 2
+
+
+def test_bands_find_lines_of_the_least_similarity():
+    rng = random.Random(9)
+    pairs = []
+    while len(pairs) < 3000:
+        line = "".join(rng.choices("abcdefgh ", k=200))
+        other = list(line)
+        for at in rng.sample(range(200), 2):
+            other[at] = "X"
+        pairs.append((line, "".join(other)))
+    alike = np.concatenate([jaccard(*zip(*pairs[i : i + 1000], strict=True), 8) for i in range(0, 3000, 1000)])
+    assert 0.80 < np.median(alike) < 0.87
+    a, b = (_band_keys(list(lines), 8, 8, 3) for lines in zip(*pairs, strict=True))
+    close = alike < 0.85
+    assert (a == b).any(axis=1)[close].mean() > 0.99
+
+
+def test_long_lines_are_hashed_in_pieces(monkeypatch):
+    lines = [words(1, 500), "short line", words(2, 90)]
+    whole = _band_keys(lines, 8, 8, 3)
+    monkeypatch.setattr("yearcast.llm.line_dedup.CHARACTERS_AT_ONCE", 300)
+    assert (_band_keys(lines, 8, 8, 3) == whole).all()
+
+
 def test_toxicity_generalises_and_handles_odd_rows(spark):
     # Made-up insults, used only here.
     rows = [(i, words(i, 50) + (f" {('blargface', 'snorkbrain')[i % 2]}" if i % 4 == 0 else "")) for i in range(400)]

@@ -60,19 +60,33 @@ def _shingle_hashes(lines: list[str], shingle: int, factor: np.uint32 | np.uint6
     return hashes[np.arange(count.sum()) + np.repeat(np.cumsum(lengths) - lengths - starts, count)], count
 
 
-def _band_keys(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndarray:
-    """Band keys of each line as a (lines, bands) array; lines have ``shingle`` characters or more."""
-    hashes, count = _shingle_hashes(lines, shingle, np.uint32(0x01000193))
+def _smallest_hashes(lines: list[str], shingle: int, hashes: int) -> np.ndarray:
+    """The smallest value of each hash function over each line's shingles, as a (lines, hashes) array."""
+    found, count = _shingle_hashes(lines, shingle, np.uint32(0x01000193))
     starts = np.cumsum(count) - count
-    hashes ^= hashes >> np.uint32(16)
-    hashes *= np.uint32(0x85EBCA6B)
-    hashes ^= hashes >> np.uint32(13)
-    factors = np.random.default_rng(7).integers(1, 1 << 31, bands * rows, dtype=np.uint64) | 1
+    found ^= found >> np.uint32(16)
+    found *= np.uint32(0x85EBCA6B)
+    found ^= found >> np.uint32(13)
+    factors = np.random.default_rng(7).integers(1, 1 << 31, hashes, dtype=np.uint64) | 1
+    return np.stack([np.minimum.reduceat(found * np.uint32(factor), starts) for factor in factors], axis=1)
+
+
+def _band_keys(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndarray:
+    """Band keys of each line as a (lines, bands) array; lines have ``shingle`` characters or more.
+
+    Long lines are hashed in pieces that overlap by all but one character of a shingle.
+    """
+    first = np.cumsum([0, *(max(1, -(-(len(line) - shingle + 1) // CHARACTERS_AT_ONCE)) for line in lines)])
+    if first[-1] == len(lines):
+        smallest = _smallest_hashes(lines, shingle, bands * rows)
+    else:
+        pieces = (line[at : at + CHARACTERS_AT_ONCE + shingle - 1] for line in lines for at in range(0, len(line) - shingle + 1, CHARACTERS_AT_ONCE))
+        smallest = np.minimum.reduceat(np.concatenate([_smallest_hashes([piece], shingle, bands * rows) for piece in pieces]), first[:-1])
     keys = np.zeros((len(lines), bands), dtype=np.uint64)
-    for i, factor in enumerate(factors):
-        smallest = np.minimum.reduceat(hashes * np.uint32(factor), starts).astype(np.uint64)
+    for i in range(bands * rows):
         band = keys[:, i // rows]
-        keys[:, i // rows] = (band ^ (band >> np.uint64(29)) ^ smallest ^ np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = band ^ (band >> np.uint64(29)) ^ smallest[:, i].astype(np.uint64) ^ np.uint64(i)
+        keys[:, i // rows] = mixed * np.uint64(0x9E3779B97F4A7C15)
     return keys.view(np.int64)
 
 
@@ -172,8 +186,8 @@ def line_components(
     *,
     similarity: float = 0.8,
     shingle: int = 8,
-    bands: int = 10,
-    rows: int = 4,
+    bands: int = 8,
+    rows: int = 3,
 ) -> DataFrame:
     """(node, component) of every line that is similar to a different one.
 
@@ -240,30 +254,39 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The rows of ``docs`` with repeated lines taken out of their texts.
 
     Lines are what line feeds separate.  Of equal lines, and of lines linked by
-    a similarity of 0.8 or more, directly or through others, the first in order
-    of (document id, line number) stays; a null id comes last.  Lines too
-    short for a shingle repeat only equal ones; blank lines stay everywhere.  All columns and rows are kept,
-    whatever their names; null texts stay null, and a text may become empty.
-    Rows that share an id share the fate of lines in the same place.
-    ``parameters`` are those of ``line_components``.
+    a similarity of 0.8 or more, directly or through others, the first stays.
+    Documents are ordered by id, those without an id come last, and rows that
+    share an id are ordered by a hash of their texts; of rows equal in both, one
+    keeps its lines and the others lose them.  Lines too short for a shingle
+    repeat only equal ones; blank lines stay everywhere.  All columns and rows
+    are kept, whatever their names; null texts stay null, and a text may become
+    empty.  ``parameters`` are those of ``line_components``.
     """
     components = line_components(docs, text_col, **parameters)
+    text = F.col(text_col).cast("string")
+    # Two hashes name a row by its id and text, so that no copy of the table needs to be numbered.
+    named = [F.xxhash64(F.col(id_col).isNull(), F.col(id_col), text).alias("name"), F.hash(text, F.col(id_col)).alias("proof")]
     lines = (
-        docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), LINE_END)).alias("at", "words"))
+        docs.select(F.col(id_col).alias("id"), *named, F.posexplode(F.split(text, LINE_END)).alias("at", "words"))
         .where(F.col("words").rlike(NOT_BLANK))
-        .select("id", "at", _line_id(F.col("words")).alias("line"))
+        .select("id", "name", "proof", "at", _line_id(F.col("words")).alias("line"))
     )
-    placed = lines.join(components, lines["line"] == components["node"], "left").select(
-        "id", "at", F.coalesce("component", "line").alias("component")
+    found = components.hint("merge")
+    placed = lines.join(found, lines["line"] == found["node"], "left").select(
+        "id", "name", "proof", "at", F.coalesce("component", "line").alias("component")
     ).checkpoint()
-    place = F.struct(F.col("id").isNull().alias("without_id"), "id", "at")
+    place = F.struct(F.col("id").isNull().alias("without_id"), "id", "name", "proof", "at")
     kept = placed.groupBy("component").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    dropped = placed.join(kept, "component").where(~place.eqNullSafe(F.col("kept"))).groupBy("id").agg(F.collect_set("at").alias("gone"))
-    whole = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
-    text = F.col("row").getField(text_col).cast("string")
-    left = F.filter(F.split(text, LINE_END), lambda _, i: ~F.array_contains("gone", i))
-    return (
-        whole.join(dropped, whole["id"].eqNullSafe(dropped["id"]), "left")
-        .select(F.col("row").withField(text_col, F.when(F.col("gone").isNull(), text).otherwise(F.array_join(left, LINE_END))).alias("row"))
-        .select("row.*")
+    gone = (
+        placed.join(kept.hint("merge"), "component")
+        .where(~place.eqNullSafe(F.col("kept")))
+        .groupBy("name", "proof")
+        .agg(F.collect_set("at").alias("gone"))
     )
+    copy = F.row_number().over(Window.partitionBy("name", "proof").orderBy("name"))
+    whole = docs.select(*named, F.struct("*").alias("row")).join(gone.hint("merge"), ["name", "proof"], "left").withColumn("copy", copy)
+    own = F.col("row").getField(text_col).cast("string")
+    left = F.filter(F.split(own, LINE_END), lambda _, i: ~F.array_contains("gone", i))
+    blank = F.filter(F.split(own, LINE_END), lambda line: ~line.rlike(NOT_BLANK))
+    cleaned = F.when(F.col("copy") > 1, F.array_join(blank, LINE_END)).when(F.col("gone").isNull(), own).otherwise(F.array_join(left, LINE_END))
+    return whole.select(F.col("row").withField(text_col, cleaned).alias("row")).select("row.*")
