@@ -194,7 +194,7 @@ def test_bands_find_lines_of_the_least_similarity():
         pairs.append((line, "".join(other)))
     alike = np.concatenate([jaccard(*zip(*pairs[i : i + 1000], strict=True), 8) for i in range(0, 3000, 1000)])
     assert 0.80 < np.median(alike) < 0.87
-    a, b = (_band_keys(list(lines), 8, 8, 3) for lines in zip(*pairs, strict=True))
+    a, b = (_band_keys(list(lines), 8, 7, 3) for lines in zip(*pairs, strict=True))
     close = alike < 0.85
     assert (a == b).any(axis=1)[close].mean() > 0.99
 

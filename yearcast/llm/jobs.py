@@ -20,7 +20,9 @@ from yearcast.llm.licences import find_licences
 from yearcast.llm.line_dedup import deduplicate_lines
 from yearcast.llm.mixing import mix_documents
 from yearcast.llm.packing import pack_documents
+from yearcast.llm.quality_rules import judge_quality
 from yearcast.llm.revisits import resolve_revisits
+from yearcast.llm.runs import periodic_runs
 from yearcast.llm.simhash import simhash_groups
 from yearcast.llm.toxicity import fit_toxicity, toxicity_score
 from yearcast.sources.tables import table_path
@@ -146,3 +148,37 @@ def conversation_digests(conversations: DataFrame, template: ChatTemplate = INST
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with lines that nearly repeat an earlier one taken out."""
     return deduplicate_lines(read(spark, folder, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each text has, its longest one, and digests of all runs and of the collapsed text.
+
+    Of runs with the greatest length, the first counts, then that with the smallest period.
+    """
+    found = periodic_runs(docs, texts=False)
+    order = F.transform("runs", lambda r: F.struct((-r["length"]).alias("n"), r["start"].alias("start"), r["period"].alias("period")))
+    longest = F.array_min(order)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), "collapsed").select(
+        "doc_id",
+        "n_runs",
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.n")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.expr("-1000 * longest.n div longest.period").alias("exponent_milli"),
+        "runs_sha256",
+        F.col("collapsed").alias("collapsed_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics and whether to keep it.
+
+    Documents of fewer than 50 words, or with more than half of them in
+    repeated windows, go at once; of the others those stay whose votes make them
+    good rather than bad.
+    """
+    judged = judge_quality(read(spark, folder, "documents"))
+    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")

@@ -186,7 +186,7 @@ def line_components(
     *,
     similarity: float = 0.8,
     shingle: int = 8,
-    bands: int = 8,
+    bands: int = 7,
     rows: int = 3,
 ) -> DataFrame:
     """(node, component) of every line that is similar to a different one.
@@ -247,7 +247,7 @@ def line_components(
     more = _verified(rest, texts, shingle, similarity).unionByName(in_slices).checkpoint()
     if more.isEmpty():
         return found
-    return connected_components(links.unionByName(more))
+    return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **parameters) -> DataFrame:
@@ -276,9 +276,12 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "id", "name", "proof", "at", F.coalesce("component", "line").alias("component")
     ).checkpoint()
     place = F.struct(F.col("id").isNull().alias("without_id"), "id", "name", "proof", "at")
-    kept = placed.groupBy("component").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Most lines stand alone; only the others are ordered.
+    several = placed.groupBy("component").count().where("count > 1").select("component")
+    repeated = placed.join(several.hint("merge"), "component").checkpoint()
+    kept = repeated.groupBy("component").agg(F.min(place).alias("kept"))
     gone = (
-        placed.join(kept.hint("merge"), "component")
+        repeated.join(kept.hint("merge"), "component")
         .where(~place.eqNullSafe(F.col("kept")))
         .groupBy("name", "proof")
         .agg(F.collect_set("at").alias("gone"))
