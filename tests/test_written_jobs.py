@@ -24,7 +24,7 @@ def test_text_files_become_labelled_rows(spark, tmp_path):
     source.mkdir()
     (source / "a.txt").write_text("\n".join([line(1990), line(1990), line(2001, 2.5), "not a song", ""]))
     (source / "b.txt").write_text(line(1985))
-    labelled = lines.label_text_files(spark, str(source), quarantine=str(tmp_path / "bad"))
+    labelled = lines.text_folder_splits(spark, str(source), quarantine=str(tmp_path / "bad"))
     assert sorted((r.year, r.label, r.features[0]) for r in labelled.collect()) == [
         (1985.0, 0.0, 0.5), (1990.0, 5.0, 0.5), (1990.0, 5.0, 0.5), (2001.0, 16.0, 2.5)
     ]
@@ -37,7 +37,7 @@ def test_split_folders_read_back(spark, sf0001, tmp_path):
     lines.write_split_folders(spark, sf0001, out)
     counts = {r.split: r.n_rows for r in lines.write_split_folders(spark, sf0001, out).collect()}
     want = {r.features[0] for r in lines.prepare_labelled_splits(spark, sf0001).where("split = 'train'").collect()}
-    again = lines.label_text_files(spark, split_folder(out, "train")).collect()
+    again = lines.text_folder_splits(spark, split_folder(out, "train")).collect()
     assert len(again) == counts["train"]
     assert {r.features[0] for r in again} == want
 

@@ -20,6 +20,7 @@ Ridge descent (intercept as a constant input, penalised like the others)::
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -50,31 +51,44 @@ class DescentResult:
         return bool(np.all(np.isfinite(self.weights)))
 
 
-def _rmse(w: np.ndarray, g: np.ndarray, r: np.ndarray, yy: float) -> float:
-    mse = float(w @ g @ w - 2.0 * (w @ r) + yy)
-    if not np.isfinite(mse):
-        return float("nan")
-    return float(np.sqrt(max(mse, 0.0)))
+Gradient = Callable[[np.ndarray], tuple[np.ndarray, float]]
 
 
-def descend(
-    g: np.ndarray,
-    r: np.ndarray,
-    yy: float,
+def moment_gradient(g: np.ndarray, r: np.ndarray, yy: float) -> Gradient:
+    """Mean gradient and training error at given weights, from second moments."""
+
+    def at(w: np.ndarray) -> tuple[np.ndarray, float]:
+        gw = g @ w
+        mse = float(w @ gw - 2.0 * (w @ r) + yy)
+        return gw - r, float(np.sqrt(max(mse, 0.0))) if np.isfinite(mse) else float("nan")
+
+    return at
+
+
+def descend(g: np.ndarray, r: np.ndarray, yy: float, **parameters) -> DescentResult:
+    """``descend_along`` the gradient that the moments give."""
+    return descend_along(moment_gradient(g, r, yy), len(r), **parameters)
+
+
+def descend_along(
+    gradient: Gradient,
+    k: int,
     *,
     step: float = 1.0,
     max_iter: int = 100,
     reg: float = 0.0,
+    l1: float = 0.0,
     tol: float = 0.0,
     w0: np.ndarray | None = None,
     keep_history: bool = False,
 ) -> DescentResult:
-    """Run the update ``w <- (1 - eta reg) w - eta (G w - r)`` with ``eta = step/sqrt(t)``.
+    """Run the update ``w <- (1 - eta reg) w - eta gradient(w)`` with ``eta = step/sqrt(t)``.
 
-    ``tol = 0`` never stops early.  Status is ``diverged`` when a weight
-    became non-finite, ``unstable`` when some weight exceeded 1e12, else ``ok``.
+    With an L1 penalty every entry then moves towards 0 by ``eta * l1`` and
+    stops there.  ``tol = 0`` never stops early.  Status is ``diverged`` when a
+    weight became non-finite, ``unstable`` when some weight exceeded 1e12, else
+    ``ok``.
     """
-    k = len(r)
     w = np.zeros(k) if w0 is None else np.array(w0, dtype=float)
     curve: list[float] = []
     peaks: list[float] = []
@@ -84,10 +98,12 @@ def descend(
     iterations = 0
     with np.errstate(all="ignore"):
         for t in range(1, int(max_iter) + 1):
-            curve.append(_rmse(w, g, r, yy))
             eta = step / np.sqrt(t)
-            grad = g @ w - r
+            grad, error = gradient(w)
+            curve.append(error)
             w_new = (1.0 - eta * reg) * w - eta * grad
+            if l1:
+                w_new = np.sign(w_new) * np.maximum(np.abs(w_new) - eta * l1, 0.0)
             iterations = t
             if not np.all(np.isfinite(w_new)):
                 diverged = True
@@ -109,17 +125,22 @@ def descend(
     return DescentResult(w, iterations, status, curve, peaks, history)
 
 
+def first_weights(k: int) -> np.ndarray:
+    """Where ridge descent starts: all weights 0, the intercept (last) 1."""
+    w0 = np.zeros(k)
+    w0[-1] = 1.0
+    return w0
+
+
 def plain_descent(g, r, yy, *, max_iter: int = 50, step: float = 1.0, keep_history: bool = False) -> DescentResult:
     """Descent without intercept, penalty or early stop, starting at zero."""
     return descend(g, r, yy, step=step, max_iter=max_iter, reg=0.0, tol=0.0, keep_history=keep_history)
 
 
 def ridge_descent(
-    g, r, yy, *, max_iter: int = 500, step: float = 1.0, reg: float = 0.0, tol: float | None = DEFAULT_TOL
+    g, r, yy, *, max_iter: int = 500, step: float = 1.0, reg: float = 0.0, tol: float | None = DEFAULT_TOL, w0: np.ndarray | None = None
 ) -> DescentResult:
-    """Descent with the intercept as the last design term, starting at 1.0."""
-    w0 = np.zeros(len(r))
-    w0[-1] = 1.0
+    """Descent with the intercept as the last design term, from ``w0`` or where ridge descent starts."""
     return descend(
         g,
         r,
@@ -128,5 +149,5 @@ def ridge_descent(
         max_iter=max_iter,
         reg=0.0 if reg is None else reg,
         tol=DEFAULT_TOL if tol is None else tol,
-        w0=w0,
+        w0=first_weights(len(r)) if w0 is None else w0,
     )

@@ -30,6 +30,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def snapshots(spark: SparkSession, target: str) -> list[int]:
     """Numbers of the committed snapshots under ``target``."""
     fs, p = _fs(spark, target)

@@ -10,8 +10,10 @@ all non-null and finite.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +71,22 @@ class LinearModel:
             return F.lit(None).cast("double")
         return F.when(all_finite(features, d), self.raw_prediction(features))
 
+    def uncentred(self, means: Sequence[float]) -> "LinearModel":
+        """The same model for features from which ``means`` have not been subtracted."""
+        d, m = len(means), np.array(means)
+        own = np.array(self.weights[:d])
+        constant = float(self.intercept or 0.0) - own @ m
+        weights = own
+        if self.kind == "interaction":
+            pairs = np.array(self.weights[d:]).reshape(d, d)
+            constant += m @ pairs @ m
+            weights = np.concatenate([own - pairs @ m - m @ pairs, self.weights[d:]])
+        return replace(self, weights=weights.tolist(), intercept=float(constant))
+
+    def for_years(self) -> "LinearModel":
+        """A model that predicts the year itself, not the label."""
+        return replace(self, intercept=float(self.intercept or 0.0) + self.label_offset, label_offset=0.0)
+
     def coefficient_rows(self) -> list[tuple[int, float]]:
         rows = []
         if self.intercept is not None:

@@ -46,6 +46,14 @@ def _name(prefix: str, idx: tuple[int, ...]) -> str:
     return prefix + "_".join(str(i) for i in idx)
 
 
+def unused_name(taken: list[str], name: str = "_bucket") -> str:
+    """``name``, lengthened until no column in ``taken`` has it."""
+    lowered = {c.lower() for c in taken}
+    while name in lowered:
+        name += "_"
+    return name
+
+
 def _tree_buckets(df: DataFrame, fan_in: int | None) -> int:
     if fan_in is not None:
         return max(1, int(fan_in))
@@ -94,9 +102,9 @@ def moment_sums(
     buckets = _tree_buckets(df, fan_in)
     if buckets <= 1:
         return base.groupBy(*by).agg(*aggs)
-    bucket = (F.spark_partition_id() % F.lit(buckets)).alias("_bucket")
-    partial = base.groupBy(*by, bucket).agg(*aggs)
-    names = [c for c in partial.columns if c not in by and c != "_bucket" and c not in carry]
+    merging = unused_name(by + carry)
+    partial = base.groupBy(*by, (F.spark_partition_id() % F.lit(buckets)).alias(merging)).agg(*aggs)
+    names = [c for c in partial.columns if c not in by and c != merging and c not in carry]
     return partial.groupBy(*by).agg(*[F.sum(c).alias(c) for c in names], *[F.max(c).alias(c) for c in carry])
 
 
@@ -153,7 +161,7 @@ def _partition_moments(d: int, by: list[str], label: str, features: str, carry:
                 else:
                     acc[key] = [part, mx]
         for key, (part, mx) in acc.items():
-            cols = {c: [v] for c, v in zip(by, key)}
+            cols = {c: pa.array([v], batch.schema.field(c).type) for c, v in zip(by, key)}
             cols.update({c: [v] for c, v in zip(carry, mx)})
             cols["_sums"] = [part.tolist()]
             yield pa.RecordBatch.from_pydict(cols)
@@ -198,7 +206,7 @@ def moment_sums_arrow(
     buckets = _tree_buckets(df, fan_in)
     carry_aggs = [F.max(c).alias(c) for c in carry]
     if buckets > 1:
-        bucket = (F.spark_partition_id() % F.lit(buckets)).alias("_bucket")
+        bucket = (F.spark_partition_id() % F.lit(buckets)).alias(unused_name(by + carry))
         parts = parts.groupBy(*by, bucket).agg(Summarizer.sum(vec).alias("_v"), *carry_aggs)
         vec = F.col("_v")
     merged = parts.groupBy(*by).agg(Summarizer.sum(vec).alias("_v"), *carry_aggs)
@@ -299,3 +307,25 @@ class Moments:
 
     def mean(self, j: int) -> float:
         return self._m((j,)) / self.n if self.n else float("nan")
+
+    def __add__(self, other: "Moments") -> "Moments":
+        """Moments of two groups of rows together."""
+        return self._combined(other, 1.0)
+
+    def __sub__(self, other: "Moments") -> "Moments":
+        """Moments without those of rows that were part of them."""
+        return self._combined(other, -1.0)
+
+    def _combined(self, other: "Moments", sign: float) -> "Moments":
+        keys = self.values.keys() | other.values.keys()
+        return Moments(self.d, self.degree, {k: self.values.get(k, 0.0) + sign * other.values.get(k, 0.0) for k in keys})
+
+    def shifted(self, offset: float) -> "Moments":
+        """The same with ``offset`` taken from every label (degree 2)."""
+        v, n = dict(self.values), self.values.get("n", 0.0)
+        total = v.get("y", 0.0)
+        v["y"] = total - n * offset
+        v["yy"] = v.get("yy", 0.0) - 2 * offset * total + n * offset * offset
+        for j in range(self.d):
+            v[_name("y_", (j,))] = v.get(_name("y_", (j,)), 0.0) - offset * self._m((j,))
+        return Moments(self.d, self.degree, v)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from yearcast.functions.vectors import all_finite
 from yearcast.operators.model import LinearModel, joined_prediction, model_table
-from yearcast.operators.moments import _tree_buckets, batch_groups
+from yearcast.operators.moments import _tree_buckets, batch_groups, unused_name
 
 # Largest number of models broadcast to every task when scoring requests.
 BROADCAST_MODEL_LIMIT = 10_000
@@ -164,7 +164,7 @@ def _score_partitions(by: list[str], label: str, features: str, d: int, blocks:
                 vec = np.concatenate([[float(len(y))], sse])
                 acc[key] = acc[key] + vec if key in acc else vec
         for key, vec in acc.items():
-            cols = {c: [v] for c, v in zip(by, key)}
+            cols = {c: pa.array([v], batch.schema.field(c).type) for c, v in zip(by, key)}
             cols["_sums"] = [vec.tolist()]
             yield pa.RecordBatch.from_pydict(cols)
 
@@ -214,7 +214,7 @@ def error_sums_arrow(
     if buckets > 1:
         # First merge per (group, partition bucket), so the final merge reads
         # at most ``buckets`` vectors per group.
-        bucket = (F.spark_partition_id() % F.lit(buckets)).alias("_bucket")
+        bucket = (F.spark_partition_id() % F.lit(buckets)).alias(unused_name(by))
         parts = parts.groupBy(*by, bucket).agg(Summarizer.sum(vec).alias("_v"))
         vec = F.col("_v")
     merged = parts.groupBy(*by).agg(Summarizer.sum(vec).alias("_v"))

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from yearcast.functions.splits import SPLIT_NAMES
 from yearcast.functions.vectors import all_finite
-from yearcast.operators.descent import plain_descent, ridge_descent
+from yearcast.operators.descent import DEFAULT_TOL, descend, first_weights, plain_descent, ridge_descent
 from yearcast.operators.model import LinearModel
 from yearcast.operators.moments import Moments, moment_sums
 from yearcast.operators.scoring import error_sums, rmse_from
+from yearcast.operators.wide import ProductInputs, fit_wide, wide_errors
 from yearcast.plans.common import curated_songs, output_dir
-from yearcast.sources import tables
+from yearcast.sources import schemas, tables
 
 N_FEATURES = 12
 RIDGE = {"max_iter": 500, "step": 1.0, "reg": 0.1}
@@ -32,6 +33,7 @@ class FitData:
 
     def __init__(self, songs: DataFrame, d: int = N_FEATURES):
         self.d = d
+        self.means = [0.0] * d
         self.songs = songs.persist(StorageLevel.MEMORY_AND_DISK)
         self._moments: dict[int, dict[str, Moments]] = {}
         self.label_offset: float | None = None
@@ -73,6 +75,15 @@ class FitData:
             out[split] = {k: (n, rmse_from(n, sse)) for k, (n, sse) in per.items()}
         return out
 
+    def centred(self) -> "FitData":
+        """The same songs with the training mean of each feature subtracted; ``means`` has what was taken."""
+        train = self.moments(2, "train")
+        means = [train.mean(j) for j in range(self.d)]
+        features = F.array(*[F.col("features")[j] - F.lit(means[j]) for j in range(self.d)])
+        other = FitData(self.songs.withColumn("features", features), self.d)
+        other.means = means
+        return other
+
     def close(self) -> None:
         self.songs.unpersist()
 
@@ -202,16 +213,19 @@ def write_model_coefficients(
     partition overwrite, so only this model's earlier rows are replaced.
     """
     model, _ = _ridge_model(spark, folder)
-    target = output_dir(spark, output, "model_weights")
-    schema = "model_id string, kind string, term int, weight double, label_offset double"
-    rows = spark.createDataFrame(model.table_rows(model_id), schema)
+    rows = spark.createDataFrame(model.table_rows(model_id), schemas.MODEL_WEIGHTS)
+    return publish_model(rows, model_id, output_dir(spark, output, "model_weights"))
+
+
+def publish_model(rows: DataFrame, model_id: str, target: str) -> DataFrame:
+    """Write one model's rows to the model table ``target``, replacing earlier rows of that model only."""
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("model_id")
         .parquet(target)
     )
-    written = spark.read.schema(schema).parquet(target).filter(F.col("model_id") == F.lit(model_id))
+    written = rows.sparkSession.read.schema(rows.schema).parquet(target).filter(F.col("model_id") == F.lit(model_id))
     return written.select("model_id", "kind", F.col("term").cast("int"), "weight", "label_offset")
 
 
@@ -226,26 +240,86 @@ def predict_release_year(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- interactions
 
 
+def fit_centred_interactions(data: FitData, max_iter: int = 500, step: float = 1.0, reg: float = 1e-10, l1: float = 0.0):
+    """Descent on centred features and their products; returns (result, model, validation RMSE).
+
+    Uncentred, the products' second moments are so large that a step of 1.0
+    throws the weights beyond all precision.  The fit needs moments of degree
+    four of the centred features, not the 156-wide rows; validation is scored
+    only when the fit kept its precision.
+    """
+    g, r, yy, _ = data.moments(4, "train").system("interaction", intercept=True)
+    res = descend(g, r, yy, max_iter=max_iter, step=step, reg=reg, l1=l1, tol=DEFAULT_TOL, w0=first_weights(len(r)))
+    model = LinearModel([float(v) for v in res.weights[:-1]], float(res.weights[-1]), "interaction", data.offset())
+    if res.status != "ok":
+        return res, model, None
+    return res, model, data.errors({"m": model}, splits=("validation",))["validation"]["m"][1]
+
+
 def interaction_ridge_fit(
     spark: SparkSession, folder: str, max_iter: int = 500, step: float = 1.0, reg: float = 1e-10
 ) -> DataFrame:
-    """Ridge model on the 156 two-way interaction features, scored on validation.
-
-    The fit needs moments of degree four of the 12 base features, not the
-    156-wide rows; validation is scored only when the fit kept its precision.
-    """
+    """Ridge model on the centred features and their 144 ordered products, scored on validation."""
     data = FitData.from_folder(spark, folder)
+    centred = None
     try:
-        res, model = fit_ridge(data, max_iter, step, reg, features="interaction")
-        v_rmse = None
-        if res.status == "ok":
-            v_rmse = data.errors({"m": model}, splits=("validation",))["validation"]["m"][1]
+        centred = data.centred()
+        res, model, v_rmse = fit_centred_interactions(centred, max_iter, step, reg)
     finally:
-        data.close()
-    ok = res.status == "ok"
-    row = (model.weights if ok else None, model.intercept if ok else None, res.iterations, v_rmse, res.status)
+        _close(centred, data)
+    row = (model.weights, model.intercept, res.iterations, v_rmse) if res.status == "ok" else (None,) * 4
     schema = "weights array<double>, intercept double, iterations int, validation_rmse double, status string"
-    return spark.createDataFrame([row], schema)
+    return spark.createDataFrame([(*row, res.status)], schema)
+
+
+def sparse_interaction_fit(
+    spark: SparkSession, folder: str, max_iter: int = 500, step: float = 1.0, reg: float = 0.1
+) -> DataFrame:
+    """The interaction model with an L1 penalty, which drops inputs that matter little (weight 0)."""
+    data = FitData.from_folder(spark, folder)
+    centred = None
+    try:
+        centred = data.centred()
+        res, model, v_rmse = fit_centred_interactions(centred, max_iter, step, 0.0, l1=reg)
+    finally:
+        _close(centred, data)
+    used = sum(w != 0.0 for w in model.weights)
+    row = (model.weights, model.intercept, used, res.iterations, v_rmse) if res.status == "ok" else (None,) * 5
+    schema = "weights array<double>, intercept double, n_used int, iterations int, validation_rmse double, status string"
+    return spark.createDataFrame([(*row, res.status)], schema)
+
+
+def _close(*prepared: FitData | None) -> None:
+    for data in prepared:
+        if data is not None:
+            data.close()
+
+
+def wide_ridge_fit(
+    spark: SparkSession, folder: str, degree: int = 3, max_iter: int = 500, step: float = 1.0, reg: float = 1e-10
+) -> DataFrame:
+    """Ridge model on centred features and all their ordered products of up to ``degree`` factors (1,884 inputs for 3)."""
+    inputs = ProductInputs(N_FEATURES, degree)
+    data = FitData.from_folder(spark, folder)
+    centred = None
+    try:
+        centred = data.centred()
+        if not data.moments(2, "train").n:
+            raise ValueError("cannot fit on no rows")
+        train = centred.songs.filter(F.col("split") == "train")
+        res = fit_wide(train, inputs, step=step, max_iter=max_iter, reg=reg)
+        errors = wide_errors(centred.songs, inputs, res.weights, "split") if res.status == "ok" else {}
+    finally:
+        _close(centred, data)
+    row = (None,) * 5
+    if res.status == "ok":
+        weights = [float(v) for v in res.weights]
+        row = (weights[:-1], weights[-1], res.iterations, errors.get("train"), errors.get("validation"))
+    schema = (
+        "width int, weights array<double>, intercept double, iterations int, train_rmse double, "
+        "validation_rmse double, status string"
+    )
+    return spark.createDataFrame([(inputs.width, *row, res.status)], schema)
 
 
 def minibatch_sgd_fit(
@@ -309,12 +383,4 @@ def minibatch_sgd_fit(
 
 
 def _sum_moments(parts: list[Moments]) -> Moments | None:
-    if not parts:
-        return None
-    vals: dict[str, float] = {}
-    for p in parts:
-        for key, v in p.values.items():
-            vals[key] = vals.get(key, 0.0) + v
-    return Moments(d=parts[0].d, degree=parts[0].degree, values=vals)
-
-
+    return sum(parts[1:], parts[0]) if parts else None

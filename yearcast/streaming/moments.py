@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +35,7 @@ from yearcast.sources import schemas
 from yearcast.streaming.jobs import read_landing
 
 D = 12
+SUMS = "name string, value double"
 _VERSION = re.compile(r"^_v(\d+)$")
 
 
@@ -63,12 +65,6 @@ def _kept(df: DataFrame) -> DataFrame:
     return df.filter(point_reason(F.col("year"), F.col("features"), D).isNull())
 
 
-def _sums(df: DataFrame) -> dict[str, float]:
-    train = _kept(df).filter(song_split(F.col("song_id")) == "train")
-    row = moment_sums(train, label="year", d=D, degree=2).collect()[0]
-    return Moments.from_row(row, D, 2).values
-
-
 def apply_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Fold one micro-batch of song records into the state and the sums.
 
@@ -77,46 +73,37 @@ def apply_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """
     prev = committed_version(spark, target)
     version = prev + 1
-    state_root = os.path.join(target, "state")
-    state = (
-        spark.read.schema(schemas.SONG_POINTS).parquet(_path(state_root, prev))
-        if prev
-        else spark.createDataFrame([], schemas.SONG_POINTS)
-    )
-    incoming = latest_versions(batch)
-    touched = incoming.select("song_id")
-    old = state.join(touched, "song_id", "left_semi")
-    new = latest_versions(old.unionByName(incoming))
-    changed_new = new.join(old.select("song_id", F.col("updated_at").alias("_old")), "song_id", "left").filter(
-        F.col("_old").isNull() | (F.col("updated_at") > F.col("_old"))
-    ).drop("_old")
-    changed_old = old.join(changed_new.select("song_id"), "song_id", "left_semi")
-
-    added, removed = _sums(changed_new), _sums(changed_old)
-    counts_root = os.path.join(target, "year_counts")
-    prev_counts = (
-        spark.read.parquet(_path(counts_root, prev)) if prev else spark.createDataFrame([], "year double, n bigint")
-    )
-    delta = _kept(changed_new).select("year", F.lit(1).alias("n")).unionByName(
-        _kept(changed_old).select("year", F.lit(-1).alias("n"))
-    )
-    counts = (
-        prev_counts.unionByName(delta.select("year", F.col("n").cast("bigint")))
-        .groupBy("year")
-        .agg(F.sum("n").alias("n"))
-        .filter(F.col("n") > 0)
+    state = current_points(spark, target)
+    columns = schemas.SONG_POINTS.names
+    known = state.select(F.col("song_id").alias("known_id"), F.struct(*columns).alias("before"))
+    incoming = latest_versions(batch.select(*columns))
+    changed = (
+        incoming.join(known, incoming["song_id"] == known["known_id"], "left")
+        .where(F.col("before").isNull() | (F.col("updated_at") > F.col("before.updated_at")))
+        .select(*columns, "before")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-
-    prev_sums = spark.read.parquet(_path(os.path.join(target, "sums"), prev)).first().asDict() if prev else {}
-    keys = set(added) | set(removed) | set(prev_sums)
-    total = {k: float(prev_sums.get(k, 0.0)) + added.get(k, 0.0) - removed.get(k, 0.0) for k in keys}
-
-    merged_state = state.join(touched, "song_id", "left_anti").unionByName(new)
-    merged_state.write.mode("overwrite").parquet(_path(state_root, version))
-    counts.write.mode("overwrite").parquet(_path(counts_root, version))
-    names = sorted(total)
-    row = spark.createDataFrame([tuple(total[k] for k in names)], ", ".join(f"`{k}` double" for k in names))
-    row.coalesce(1).write.mode("overwrite").parquet(_path(os.path.join(target, "sums"), version))
+    try:
+        added = _kept(changed.select("song_id", "year", "features")).withColumn("sign", F.lit(1))
+        removed = _kept(changed.where("before is not null").select("before.song_id", "before.year", "before.features")).withColumn("sign", F.lit(-1))
+        delta = added.unionByName(removed)
+        train = delta.where(song_split(F.col("song_id")) == "train")
+        sums = {r["sign"]: Moments.from_row(r, D, 2) for r in moment_sums(train, label="year", d=D, degree=2, by=["sign"]).collect()}
+        nothing = Moments.empty(D, 2)
+        total = (current_moments(spark, target)[0] + sums.get(1, nothing) - sums.get(-1, nothing)).values
+
+        counts_root = os.path.join(target, "year_counts")
+        counted = delta.groupBy("year").agg(F.sum("sign").alias("n"))
+        if prev:
+            counted = counted.unionByName(spark.read.parquet(_path(counts_root, prev)))
+        counts = counted.groupBy("year").agg(F.sum("n").alias("n")).filter(F.col("n") > 0)
+        counts.write.mode("overwrite").parquet(_path(counts_root, version))
+        merged = state.join(changed.select("song_id"), "song_id", "left_anti").unionByName(changed.select(*columns))
+        merged.write.mode("overwrite").parquet(_path(os.path.join(target, "state"), version))
+    finally:
+        changed.unpersist()
+    rows = spark.createDataFrame([(name, float(value)) for name, value in total.items()], SUMS)
+    rows.coalesce(1).write.mode("overwrite").parquet(_path(os.path.join(target, "sums"), version))
 
 
 def stream_feature_moments(
@@ -132,22 +119,27 @@ def stream_feature_moments(
     )
 
 
+def current_moments(spark: SparkSession, target: str) -> tuple[Moments, float | None]:
+    """Moments of the training songs with their years as labels, and the smallest year of any song (null without songs)."""
+    version = committed_version(spark, target)
+    if not version:
+        return Moments.empty(D, 2), None
+    sums = dict(spark.read.schema(SUMS).parquet(_path(os.path.join(target, "sums"), version)).collect())
+    first_year = spark.read.parquet(_path(os.path.join(target, "year_counts"), version)).agg(F.min("year")).first()[0]
+    return Moments(D, 2, sums), first_year
+
+
+def current_points(spark: SparkSession, target: str) -> DataFrame:
+    """Each song's latest version, as folded in so far."""
+    version = committed_version(spark, target)
+    if not version:
+        return spark.createDataFrame([], schemas.SONG_POINTS)
+    return spark.read.schema(schemas.SONG_POINTS).parquet(_path(os.path.join(target, "state"), version))
+
+
 def gram_matrix(spark: SparkSession, target: str) -> DataFrame:
     """The current training moments as rows (i, j, value, n) for z = features, 1, label."""
     from yearcast.plans.features import gram_rows
 
-    version = committed_version(spark, target)
-    if not version:
-        return spark.createDataFrame(gram_rows(Moments.empty(D, 2)), "i int, j int, value double, n bigint")
-    sums = spark.read.parquet(_path(os.path.join(target, "sums"), version)).first().asDict()
-    offset_row = spark.read.parquet(_path(os.path.join(target, "year_counts"), version)).agg(F.min("year")).first()
-    offset = offset_row[0] if offset_row and offset_row[0] is not None else 0.0
-    n = sums.get("n", 0.0)
-    shifted = dict(sums)
-    # label = year - offset
-    shifted["y"] = sums.get("y", 0.0) - n * offset
-    shifted["yy"] = sums.get("yy", 0.0) - 2 * offset * sums.get("y", 0.0) + n * offset * offset
-    for j in range(D):
-        shifted[f"y_{j}"] = sums.get(f"y_{j}", 0.0) - offset * sums.get(f"m_{j}", 0.0)
-    m = Moments(d=D, degree=2, values=shifted)
-    return spark.createDataFrame(gram_rows(m), "i int, j int, value double, n bigint")
+    moments, first_year = current_moments(spark, target)
+    return spark.createDataFrame(gram_rows(moments.shifted(first_year or 0.0)), "i int, j int, value double, n bigint")
