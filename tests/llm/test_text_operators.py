@@ -259,3 +259,30 @@ def test_wrapped_licence_notices_are_found(spark):
     rows += [(5, "Released under the MIT License.\nReleased under the MIT License."), (6, gpl.replace("\n", "\n\n"))]
     found = sorted((r.doc_id, r.paragraph, r.family) for r in find_licences(documents(spark, rows)).collect())
     assert found == [(1, 0, "CC-BY"), (2, 0, "CC-BY-NC"), (3, 2, "GPL"), (3, 6, "GPL"), (4, 0, "BSD"), (5, 0, "MIT"), (5, 1, "MIT")]
+
+
+def test_relatives_of_a_licence_are_told_apart(spark):
+    rows = [(100 + i, words(i, 40) + "\n" + words(i + 50, 9)) for i in range(50)]
+    free = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by"
+    notices = {
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA",
+        "Text available under CC BY-ND 4.0.": "CC-BY-ND",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA",
+        "Licensed under CC BY 3.0.": "CC-BY",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND",
+        "This work is licensed under a Creative Commons Attribution-SomethingElse 4.0 International License.": "unknown",
+        free.format(""): "GPL",
+        free.format("Lesser "): "LGPL",
+        free.format("Affero "): "AGPL",
+        free.format("Library "): "unknown",
+        "Licensed under the Apache License, Version 2.0 (the License).": "Apache-2.0",
+        "Licensed under the Apache License, Version 1.1.": "unknown",
+    }
+    found = find_licences(documents(spark, rows + list(enumerate(notices)))).collect()
+    assert {r.doc_id: r.family for r in found} == dict(enumerate(notices.values()))
+
+
+def test_digest_runs_are_merged_in_order(spark):
+    plan = deduplicate_exact(documents(spark, ODD))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == plan.count("Sort [run") == 3

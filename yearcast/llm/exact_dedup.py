@@ -1,16 +1,22 @@
 """Exact deduplication by a tree merge of sorted digest runs.
 
 Every document becomes a 32-byte digest of its normalised text.  Digests are
-first combined where they are, giving one run per source partition.  Runs then
+first sorted where they are, giving one run per source partition.  Runs then
 meet in binomial rounds: in each round a node of the tree takes over the runs
 of ``fan_in`` nodes below it and splits their digest range ``fan_in`` ways
 among its tasks, so that every level has as many tasks as the one before and
-none ever holds more than its share.  Each merge sorts its runs by digest and
-keeps one entry per text: the smallest identifier and the number of rows.
+none ever holds more than its share.  Each merge brings its runs into one order
+and streams through it: entries of one text are then neighbours and become one,
+with the smallest identifier and the number of rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +49,10 @@ def deduplicate_exact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .checkpoint()
     )
     sources = fan_in**levels
-    runs = (
-        digests.withColumn("run", F.pmod(F.spark_partition_id(), F.lit(sources)))
-        .groupBy("run", "digest", "proof")
-        .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    entries = digests.select(
+        F.pmod(F.spark_partition_id(), F.lit(sources)).alias("run"), "digest", "proof", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
     )
+    runs = _one_per_text(entries)
     for level in range(1, levels + 1):
         runs = _merge_runs(runs, fan_in, level)
     merged = runs.select("digest", "proof", "keep_id", "group_size")
@@ -60,17 +65,39 @@ def deduplicate_exact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
+def _merge_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One entry for neighbours of one run and text: the first, with the number of rows of all."""
+    open_entry = None
+    for batch in batches:
+        if open_entry is not None:
+            batch = pa.concat_batches([open_entry, batch])
+        if not batch.num_rows:
+            continue
+        same = np.ones(batch.num_rows - 1, dtype=bool)
+        for name in ("run", "digest", "proof"):
+            column = batch.column(name)
+            same &= pc.equal(column.slice(1), column.slice(0, len(column) - 1)).to_numpy(zero_copy_only=False)
+        first = np.flatnonzero(np.append(True, ~same))
+        merged = batch.take(pa.array(first))
+        place = merged.schema.get_field_index("group_size")
+        merged = merged.set_column(place, merged.schema.field(place), pa.array(np.add.reduceat(batch.column("group_size").to_numpy(), first)))
+        # The next batch may go on with the last text.
+        open_entry = merged.slice(merged.num_rows - 1)
+        yield merged.slice(0, merged.num_rows - 1)
+    if open_entry is not None:
+        yield open_entry
+
+
+def _one_per_text(entries: DataFrame) -> DataFrame:
+    """Every partition in order of digests, with one entry per run and text."""
+    ordered = entries.sortWithinPartitions("run", "digest", "proof", F.asc_nulls_last("keep_id"))
+    return ordered.mapInArrow(_merge_neighbours, entries.schema)
+
+
 def _merge_runs(runs: DataFrame, fan_in: int, level: int) -> DataFrame:
     """One binomial round: ``fan_in`` neighbouring runs become one, cut by digest range."""
     parts = fan_in**level
     # The leading two digest bytes choose the range that a task of the node merges.
     leading = F.conv(F.hex(F.substring("digest", 1, 2)), 16, 10).cast("int")
-    return (
-        runs.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
-        .withColumn("digest_range", F.floor(leading * parts / 65536).cast("int"))
-        .repartition("run", "digest_range")
-        .sortWithinPartitions("run", "digest_range", "digest", "proof")
-        .groupBy("run", "digest_range", "digest", "proof")
-        .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        .drop("digest_range")
-    )
+    above = runs.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
+    return _one_per_text(above.repartition("run", F.floor(leading * parts / 65536)))

@@ -5,7 +5,9 @@ a licence family or to ``unknown``.  It learns the families from the notices
 below, with words left out at random, and ``unknown`` from a bounded sample of
 the documents' own paragraphs.  The probability from which a family counts is
 calibrated so that few sampled unknown paragraphs reach it.  A comparison with
-the family's notices then confirms each prediction.
+the family's notices then confirms each prediction.  A text with words inserted
+into the notice, or with another version than the family's, belongs to a
+relative: it is reported as ``unknown``.
 
 That comparison also chooses what is classified at all: more text never has
 fewer of a notice's word pairs, so a document that has too few of every notice
@@ -17,6 +19,9 @@ Everything runs as DataFrame and ML operations in the JVM.
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +30,8 @@ from pyspark.sql import functions as F
 
 #: Usual notices of licence families.
 NOTICES = (
+    ("AGPL", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "You may not use this file except in compliance with the License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
@@ -33,13 +40,24 @@ NOTICES = (
     ("CC-BY", "Licensed under CC BY 4.0."),
     ("CC-BY-NC", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-NC", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-ND", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-ND", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-SA", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-SA", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-ND", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-ND", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-SA", "Licensed under CC BY-SA 4.0."),
     ("GPL", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("LGPL", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 UNKNOWN = "unknown"
+TEMPLATES = "array<struct<family: string, pairs: array<string>, around: array<array<string>>, version: array<string>>>"
 TERM_BUCKETS = 1 << 14
 LINE_END = "\n"
 
@@ -107,6 +125,17 @@ def _without_overlaps(found: DataFrame) -> DataFrame:
     return hits.select("doc_id", F.explode(best).alias("hit")).select("doc_id", *[f"hit.{c}" for c in ("paragraph", "family", "probability", "overlap", "notice")])
 
 
+def _template(family: str, pairs: list[str]) -> dict:
+    """What to look for in a text: the notice's word pairs, the pairs around each word, and the family's version.
+
+    A relative has other words in place of one of the notice's, or between two
+    of them.  Version numbers may differ, unless the family is named for one.
+    """
+    around = [(a, b, f"{a.split()[0]} {b.split()[1]}") for a, b in zip(pairs, pairs[1:]) if not a.split()[1].isdigit()]
+    version = re.search(r"(\d+)\.(\d+)$", family)
+    return {"family": family, "pairs": sorted(set(pairs)), "around": around, "version": [" ".join(version.groups())] if version else []}
+
+
 def find_licences(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -133,17 +162,27 @@ def find_licences(
     known = notices.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(variants - 1)))).select("family", F.when(F.col("variant") == 0, F.col("words")).otherwise(kept).alias("words"))
     pairs = _with_pairs(notices).select("family", "pairs").collect()
     longest = 1 + max(len(r["pairs"]) for r in pairs)
-    all_pairs = F.array(*map(F.lit, sorted({pair for r in pairs for pair in r["pairs"]})))
+    templates = F.from_json(F.lit(json.dumps([_template(r["family"], r["pairs"]) for r in pairs])), TEMPLATES)
 
-    def shares(has: Column, family: Column | None = None) -> Column:
-        """Largest share of a notice's word pairs among those given; of one family's notices if given."""
-        each = []
-        for r in pairs:
-            wanted = sorted(set(r["pairs"]))
-            share = F.size(F.array_intersect(has, F.array(*map(F.lit, wanted)))) / len(wanted)
-            each.append(share if family is None else F.when(family == r["family"], share).otherwise(0.0))
-        return F.greatest(*each)
+    def share(has: Column, template: Column) -> Column:
+        return F.size(F.array_intersect(has, template["pairs"])) / F.size(template["pairs"])
 
+    def shares(has: Column) -> Column:
+        """Largest share of a notice's word pairs among those given."""
+        return F.array_max(F.transform(templates, lambda t: share(has, t)))
+
+    def closest(has: Column, apart: Column, family: Column) -> Column:
+        """The family's closest notice: the share of its pairs, and whether the text is that notice and no relative."""
+
+        def compared(t: Column) -> Column:
+            inserted = F.arrays_overlap(F.array_except(t["pairs"], has), apart)
+            replaced = F.exists(t["around"], lambda x: F.array_contains(apart, x[2]) & ~F.array_contains(has, x[0]) & ~F.array_contains(has, x[1]))
+            versioned = F.size(F.array_except(t["version"], has)) == 0
+            return F.struct(share(has, t).alias("share"), (~inserted & ~replaced & versioned).alias("own"))
+
+        return F.array_max(F.transform(F.filter(templates, lambda t: t["family"] == family), compared))
+
+    all_pairs = F.array(*map(F.lit, sorted({pair for r in pairs for pair in r["pairs"]})))
     # The lambda's variable holds the few pairs in question, so that they are looked up once.
     may_match = F.exists(F.array(F.array_intersect("pairs", all_pairs)), lambda has: shares(has) >= overlap)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -151,7 +190,10 @@ def find_licences(
     blocks = _with_pairs(_blocks(near, longest)).where(may_match)
 
     # Notices in the sample would teach the wrong class; lines that match one or are mostly part of one are left out.
-    sampled = texts.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(unknown_rows // 10)
+    # The texts are chosen by their hashes, so that only chosen ones move.
+    hashed = texts.select("text", F.xxhash64("text").alias("hash")).where("text is not null")
+    last = hashed.select("hash").distinct().orderBy("hash").limit(unknown_rows // 10).agg(F.max("hash")).first()[0]
+    sampled = hashed.where(F.col("hash") <= F.lit(last).cast("long")).groupBy("hash").agg(F.first("text").alias("text"))
     unknown = sampled.select(F.explode(F.split("text", LINE_END)).alias("notice")).limit(unknown_rows)
     part = (F.size("pairs") > 0) & (F.size(F.array_intersect("pairs", all_pairs)) >= overlap * F.size("pairs"))
     unknown = _with_pairs(unknown.withColumn("words", words_of(F.col("notice")))).where(~may_match & ~part)
@@ -173,4 +215,8 @@ def find_licences(
     cut = scored(rows.where(F.col("label") == len(families) - 1)).approxQuantile("probability", [1 - false_share], 1e-4)
     least = max([0.2, *cut])
     found = scored(_with_terms(blocks)).where(F.col("probability") >= least)
-    return _without_overlaps(found.withColumn("overlap", shares(F.col("pairs"), F.col("family"))).where(F.col("overlap") >= overlap))
+    gaps = [f"transform(sequence(0, size(words) - {n} - 1), i -> concat(get(words, i), ' ', get(words, i + {n})))" for n in (2, 3)]
+    apart = F.when(F.size("words") > 3, F.expr(f"concat({gaps[0]}, {gaps[1]})")).otherwise(F.array().cast("array<string>"))
+    compared = found.withColumn("apart", apart).withColumn("match", closest(F.col("pairs"), F.col("apart"), F.col("family")))
+    confirmed = compared.withColumn("overlap", F.col("match.share")).where(F.col("overlap") >= overlap)
+    return _without_overlaps(confirmed.withColumn("family", F.when(F.col("match.own"), F.col("family")).otherwise(UNKNOWN)))
