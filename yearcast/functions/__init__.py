@@ -1,29 +0,0 @@
-"""Column expressions used by the operators: text parsing, vector algebra on
-``array<double>`` columns and repeatable split assignment."""
-
-from yearcast.functions.splits import split_name, split_u, SPLIT_NAMES
-from yearcast.functions.text import parse_fields, line_reason
-from yearcast.functions.vectors import (
-    all_finite,
-    dot,
-    feature_element,
-    feature_subset,
-    pair_products,
-    row_total,
-    two_way_interactions,
-)
-
-__all__ = [
-    "SPLIT_NAMES",
-    "all_finite",
-    "dot",
-    "feature_element",
-    "feature_subset",
-    "line_reason",
-    "pair_products",
-    "parse_fields",
-    "row_total",
-    "split_name",
-    "split_u",
-    "two_way_interactions",
-]
