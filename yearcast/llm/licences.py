@@ -184,7 +184,8 @@ def find_licences(
 
     all_pairs = F.array(*map(F.lit, sorted({pair for r in pairs for pair in r["pairs"]})))
     # The lambda's variable holds the few pairs in question, so that they are looked up once.
-    may_match = F.exists(F.array(F.array_intersect("pairs", all_pairs)), lambda has: shares(has) >= overlap)
+    fewest = overlap * min(len(set(r["pairs"])) for r in pairs)
+    may_match = F.exists(F.array(F.array_intersect("pairs", all_pairs)), lambda has: (F.size(has) >= fewest) & (shares(has) >= overlap))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     near = _with_pairs(texts.withColumn("words", words_of(F.coalesce("text", F.lit(""))))).where(may_match).select("doc_id", "text", F.monotonically_increasing_id().alias("row")).checkpoint()
     blocks = _with_pairs(_blocks(near, longest)).where(may_match)
