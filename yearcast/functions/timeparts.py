@@ -22,9 +22,3 @@ def utc_date(ts: Column) -> Column:
 def utc_month(ts: Column) -> Column:
     """First day of the UTC calendar month of a timestamp."""
     return F.trunc(utc_date(ts), "month")
-
-
-def utc_floor(ts: Column, micros: int) -> Column:
-    """Start of the UTC interval of ``micros`` length that holds the timestamp."""
-    start = F.floor(F.unix_micros(ts) / F.lit(micros)).cast("bigint") * F.lit(micros)
-    return F.timestamp_micros(start)

@@ -23,23 +23,15 @@ from yearcast.functions.vectors import all_finite
 from yearcast.operators.model import LinearModel, joined_prediction, model_table
 from yearcast.operators.moments import _tree_buckets, batch_groups, unused_name
 
-# Largest number of models broadcast to every task when scoring requests.
-BROADCAST_MODEL_LIMIT = 10_000
-
-
-def size_checked_broadcast(small: DataFrame, limit_rows: int) -> tuple[DataFrame, bool]:
-    """``broadcast(small)`` when it has at most ``limit_rows`` rows, else ``small``."""
-    n = small.count()
-    if n <= limit_rows:
-        return F.broadcast(small), True
-    return small, False
+# Largest number of weights, over all models, broadcast to every task: 8 bytes each.
+BROADCAST_WEIGHT_LIMIT = 4_000_000
 
 
 def score_with_models(
     requests: DataFrame,
     model_weights: DataFrame,
     key: str = "request_id",
-    broadcast_limit: int = BROADCAST_MODEL_LIMIT,
+    broadcast_limit: int = BROADCAST_WEIGHT_LIMIT,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Score each distinct request with the model it names.
@@ -53,8 +45,10 @@ def score_with_models(
     models = models.select(
         F.col("model_id").alias("_model_id"), "kind", "label_offset", "intercept", "weights", "n_weights", "_known"
     )
-    models_side, _ = size_checked_broadcast(models, broadcast_limit)
-    joined = reqs.join(models_side, reqs["model_id"] == models_side["_model_id"], "left")
+    # Every row of the table holds a weight; no model is larger than its rows.
+    if model_weights.count() <= broadcast_limit:
+        models = F.broadcast(models)
+    joined = reqs.join(models, reqs["model_id"] == models["_model_id"], "left")
     pred = joined_prediction(F.col("features"), F.col("kind"), F.col("weights"), F.col("intercept"), F.col("n_weights"))
     status = (
         F.when(F.col("_known").isNull(), F.lit("unknown_model"))

@@ -6,8 +6,8 @@ loses nor repeats input) and writes to an output folder:
 
 * Key de-duplication across micro-batches uses the streaming
   ``dropDuplicates`` state.  No watermark is set, because late files must
-  count like the others; the state holds one entry per key and lives in the
-  state store (RocksDB when configured), not in memory of one task.
+  count like the others; the state holds one entry per key.  It is kept on
+  the executors' disks by RocksDB, unless the session names another store.
 * Aggregates run in ``complete`` mode and each micro-batch replaces the
   published result, so a replayed batch rewrites the same rows.
 * Row outputs from ``foreachBatch`` go to ``_batch=<id>`` folders written in
@@ -24,15 +24,19 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from yearcast.functions.vectors import all_finite
 from yearcast.operators.curate import line_split
 from yearcast.operators.ingest import LINE_KEY, parse_lines
 from yearcast.operators.merge import current_state, merge_latest
-from yearcast.operators.model import LinearModel, joined_prediction, model_table
+from yearcast.operators.model import LinearModel
+from yearcast.operators.scoring import score_with_models
 from yearcast.sources import schemas
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_landing(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files landing under ``landing``, at any depth."""
@@ -42,6 +46,21 @@ def read_landing(spark: SparkSession, landing: str, schema, max_files_per_trigge
     return reader.option("recursiveFileLookup", "true").load(landing)
 
 
+def start_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query over the files present now, with its state in RocksDB unless the session names a store.
+
+    A query copies the session's settings when it starts, so the session keeps its own.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if STATE_STORE in spark.conf.getAll:
+        return writer.start()
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with ``availableNow`` and surface its failure."""
     query.awaitTermination()
@@ -93,12 +112,7 @@ def stream_ingest_lines(
         finally:
             batch.unpersist()
 
-    return (
-        parsed.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start_available(spark, parsed.writeStream.foreachBatch(write), checkpoint)
 
 
 def _complete_to_table(agg: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
@@ -107,13 +121,7 @@ def _complete_to_table(agg: DataFrame, output: str, checkpoint: str) -> Streamin
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
 
-    return (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start_available(agg.sparkSession, agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
 def _valid_stream_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -165,12 +173,7 @@ def stream_upsert_songs(
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_latest(spark, batch, target)
 
-    return (
-        points.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start_available(spark, points.writeStream.foreachBatch(write), checkpoint)
 
 
 def current_songs(spark: SparkSession, target: str) -> DataFrame:
@@ -186,31 +189,6 @@ SCORED_SCHEMA = (
 )
 
 
-def _scored_stream(requests: DataFrame, model_weights: DataFrame) -> DataFrame:
-    """Score a stream of requests against a static model table (broadcast)."""
-    models = model_table(model_weights).withColumn("_known", F.lit(True))
-    models = models.select(
-        F.col("model_id").alias("_model_id"), "kind", "label_offset", "intercept", "weights", "n_weights", "_known"
-    )
-    joined = requests.join(F.broadcast(models), requests["model_id"] == models["_model_id"], "left")
-    pred = joined_prediction(F.col("features"), F.col("kind"), F.col("weights"), F.col("intercept"), F.col("n_weights"))
-    scored = joined.withColumn("_p", pred).withColumn(
-        "status",
-        F.when(F.col("_known").isNull(), F.lit("unknown_model"))
-        .when(F.col("_p").isNull(), F.lit("bad_features"))
-        .otherwise(F.lit("ok")),
-    )
-    ok = F.col("status") == "ok"
-    return scored.select(
-        "request_id",
-        "song_id",
-        "model_id",
-        F.when(ok, F.col("_p")).alias("prediction"),
-        F.when(ok, F.col("_p") + F.col("label_offset")).alias("predicted_year"),
-        "status",
-    )
-
-
 def stream_score_requests(
     spark: SparkSession,
     landing: str,
@@ -225,16 +203,8 @@ def stream_score_requests(
     neither loses nor repeats predictions; retries of a scored request are
     dropped by the de-duplication state.
     """
-    reqs = read_landing(spark, landing, schemas.SCORE_REQUESTS, max_files_per_trigger).dropDuplicates(["request_id"])
-    scored = _scored_stream(reqs, model_weights)
-    return (
-        scored.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    scored = score_with_models(read_landing(spark, landing, schemas.SCORE_REQUESTS, max_files_per_trigger), model_weights)
+    return start_available(spark, scored.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
 
 
 def stream_request_counts(

@@ -3,8 +3,8 @@
 Fits need only the moment sums of the curated training songs.  This job
 keeps them up to date per micro-batch instead of rescanning the table:
 
-* the current-state song table (latest version per song) is versioned by
-  micro-batch;
+* the latest version of each song is kept in segments (``operators.merge``),
+  to which a micro-batch adds only the songs that it changed;
 * for the songs touched by a micro-batch, the contribution of the version
   they had is subtracted and that of their new latest version added (a song
   whose new version is unusable only loses its old contribution);
@@ -12,8 +12,10 @@ keeps them up to date per micro-batch instead of rescanning the table:
   year, so the label offset (the smallest year, which can change when a
   version is replaced) is applied when the matrix is read.
 
-Each micro-batch writes the next version of the state, the per-year counts
-and the sums; the sums are written last and mark the version as committed.
+Each micro-batch writes the next segment of the state and the next version of
+the per-year counts and the sums; the sums are written last and mark the
+version as committed.  Earlier versions of the song state are looked up by the
+batch's songs alone, so a small batch neither shuffles nor rewrites the state.
 A replayed micro-batch starts again from the last committed version, so
 restarts neither lose nor double-count a contribution.
 """
@@ -21,7 +23,6 @@ restarts neither lose nor double-count a contribution.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,26 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yearcast.operators.curate import latest_versions, point_reason, song_split
-from yearcast.operators.merge import _fs
+from yearcast.operators.merge import current_state, live_segments, segment_rows, write_segment, written_segments
 from yearcast.operators.moments import Moments, moment_sums
 from yearcast.sources import schemas
-from yearcast.streaming.jobs import read_landing
+from yearcast.streaming.jobs import read_landing, start_available
 
 D = 12
 SUMS = "name string, value double"
-_VERSION = re.compile(r"^_v(\d+)$")
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        m = _VERSION.match(st.getPath().getName())
-        if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
 
 
 def _path(root: str, version: int) -> str:
@@ -57,8 +45,8 @@ def _path(root: str, version: int) -> str:
 
 def committed_version(spark: SparkSession, target: str) -> int:
     """The last version whose sums were written (0 before the first batch)."""
-    versions = _versions(spark, os.path.join(target, "sums"))
-    return versions[-1] if versions else 0
+    written = written_segments(spark, os.path.join(target, "sums"))
+    return written[0].last if written else 0
 
 
 def _kept(df: DataFrame) -> DataFrame:
@@ -73,10 +61,12 @@ def apply_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """
     prev = committed_version(spark, target)
     version = prev + 1
-    state = current_points(spark, target)
+    songs = os.path.join(target, "state")
     columns = schemas.SONG_POINTS.names
-    known = state.select(F.col("song_id").alias("known_id"), F.struct(*columns).alias("before"))
-    incoming = latest_versions(batch.select(*columns))
+    incoming = latest_versions(batch.select(*columns)).persist(StorageLevel.MEMORY_AND_DISK)
+    incoming.count()  # With its size known, a small batch is broadcast to the state instead of shuffling it.
+    stored = segment_rows(spark, live_segments(spark, songs, prev)).join(incoming.select("song_id"), "song_id", "left_semi")
+    known = latest_versions(stored).select(F.col("song_id").alias("known_id"), F.struct(*columns).alias("before"))
     changed = (
         incoming.join(known, incoming["song_id"] == known["known_id"], "left")
         .where(F.col("before").isNull() | (F.col("updated_at") > F.col("before.updated_at")))
@@ -98,10 +88,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
             counted = counted.unionByName(spark.read.parquet(_path(counts_root, prev)))
         counts = counted.groupBy("year").agg(F.sum("n").alias("n")).filter(F.col("n") > 0)
         counts.write.mode("overwrite").parquet(_path(counts_root, version))
-        merged = state.join(changed.select("song_id"), "song_id", "left_anti").unionByName(changed.select(*columns))
-        merged.write.mode("overwrite").parquet(_path(os.path.join(target, "state"), version))
+        write_segment(spark, changed.select(*columns), songs, version)
     finally:
         changed.unpersist()
+        incoming.unpersist()
     rows = spark.createDataFrame([(name, float(value)) for name, value in total.items()], SUMS)
     rows.coalesce(1).write.mode("overwrite").parquet(_path(os.path.join(target, "sums"), version))
 
@@ -111,12 +101,8 @@ def stream_feature_moments(
 ) -> StreamingQuery:
     """Keep the training moments current as song records land."""
     points = read_landing(spark, landing, schemas.SONG_POINTS, max_files_per_trigger)
-    return (
-        points.writeStream.foreachBatch(lambda batch, _: apply_batch(spark, batch, target))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = points.writeStream.foreachBatch(lambda batch, _: apply_batch(spark, batch, target))
+    return start_available(spark, writer, checkpoint)
 
 
 def current_moments(spark: SparkSession, target: str) -> tuple[Moments, float | None]:
@@ -131,10 +117,7 @@ def current_moments(spark: SparkSession, target: str) -> tuple[Moments, float |
 
 def current_points(spark: SparkSession, target: str) -> DataFrame:
     """Each song's latest version, as folded in so far."""
-    version = committed_version(spark, target)
-    if not version:
-        return spark.createDataFrame([], schemas.SONG_POINTS)
-    return spark.read.schema(schemas.SONG_POINTS).parquet(_path(os.path.join(target, "state"), version))
+    return current_state(spark, os.path.join(target, "state"), until=committed_version(spark, target))
 
 
 def gram_matrix(spark: SparkSession, target: str) -> DataFrame:
