@@ -267,7 +267,9 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Two hashes name a row by its id and text, so that no copy of the table needs to be numbered.
     named = [F.xxhash64(F.col(id_col).isNull(), F.col(id_col), text).alias("name"), F.hash(text, F.col(id_col)).alias("proof")]
     lines = (
-        docs.select(F.col(id_col).alias("id"), *named, F.posexplode(F.split(text, LINE_END)).alias("at", "words"))
+        # Rows are named before their lines are taken apart, or every line would hash the whole text again.
+        docs.select(F.col(id_col).alias("id"), *named, text.alias("text"))
+        .select("id", "name", "proof", F.posexplode(F.split("text", LINE_END)).alias("at", "words"))
         .where(F.col("words").rlike(NOT_BLANK))
         .select("id", "name", "proof", "at", _line_id(F.col("words")).alias("line"))
     )
