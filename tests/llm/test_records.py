@@ -102,3 +102,30 @@ def test_revisits_take_the_latest_earlier_response(spark):
     }
     assert sorted(map(tuple, got[3].headers)) == [("Content-Length", "5"), ("ETag", "W/v1"), ("date", "2")]
     assert resolve_revisits(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_revisits_match_a_search_of_all_earlier_captures(spark):
+    rng = np.random.default_rng(5)
+    # Made-up captures of pages whose addresses differ in the user's case, the host's case or the port.
+    urls = {
+        "http://Ann:Pw@a.example/x": "http://Ann:Pw@a.example/x",
+        "HTTP://Ann:Pw@A.example:80/x#end": "http://Ann:Pw@a.example/x",
+        "http://ann:pw@a.example/x": "http://ann:pw@a.example/x",
+        "http://a.example/X@y": "http://a.example/X@y",
+        "http://A.example?q=B@C": "http://a.example/?q=B@C",
+    }
+    rows = []
+    for i in range(400):
+        status, tag = int(rng.choice([200, 304, 404])), [None, "1", "2"][rng.integers(3)]
+        rows.append((i, str(rng.choice(list(urls))), datetime(2026, 1, 1 + int(rng.integers(28))), status, tag and [("etag", tag)], f"body {i}"))
+    expect = {}
+    for i, url, at, status, tag, _ in rows:
+        if status == 304:
+            earlier = [(row[2], row[0]) for row in rows if row[3] == 200 and urls[row[1]] == urls[url] and row[2] < at]
+            found = max(earlier)[1] if earlier else None
+            outcome = "no response" if found is None else "changed" if tag and tag != rows[found][4] else "resolved"
+            expect[i] = (urls[url], outcome, found)
+    schema = "record_id long, url string, captured_at timestamp, status int, headers array<struct<name: string, value: string>>, body string"
+    got = resolve_revisits(spark.createDataFrame(rows, schema).repartition(5)).collect()
+    assert {r.record_id: (r.url, r.outcome, r.refers_to) for r in got} == expect
+    assert len({outcome for _, outcome, _ in expect.values()}) == 3

@@ -26,9 +26,14 @@ FULL, NOT_MODIFIED = 200, 304
 
 
 def canonical_url(url: Column) -> Column:
-    """URL without fragment and default port, its scheme and host in lower case, with a path."""
+    """URL without fragment and default port, its scheme and host in lower case, with a path.
+
+    A user name and password before the host keep their case.
+    """
     bare = F.regexp_replace(F.trim(url), "#.*$", "")
-    origin = F.lower(F.regexp_extract(bare, "^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*", 0))
+    parts = "^([A-Za-z][A-Za-z0-9+.-]*://)([^/?]*@)?([^/?]*)"
+    scheme, user, host = (F.regexp_extract(bare, parts, i) for i in (1, 2, 3))
+    origin = F.concat(F.lower(scheme), user, F.lower(host))
     rest = F.substring(bare, F.length(origin) + 1, F.length(bare))
     origin = F.regexp_replace(F.regexp_replace(origin, "^(http://.*):80$", "$1"), "^(https://.*):443$", "$1")
     return F.concat(origin, F.when(rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest)))
