@@ -46,6 +46,19 @@ def test_components_of_a_path_a_star_and_repeated_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_of_random_links_match_brute_force(spark):
+    rng = random.Random(11)
+    links = [(rng.randrange(600), rng.randrange(600)) for _ in range(330)]
+    links += [(1000 + rng.randrange(40), 1000 + rng.randrange(40)) for _ in range(200)] + [(2000, i) for i in range(1900, 2000)]
+    smallest = {x: x for link in links if link[0] != link[1] for x in link}
+    for _ in smallest:
+        for a, b in links:
+            if a != b:
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.component for r in got} == smallest and len(got) == len(smallest)
+
+
 def test_exact_groups_match_brute_force(spark):
     rows = ODD + [(9, "a  b"), (8, "a\tb"), (7, "a b "), (10, "a b")]
     key = lambda t: hashlib.sha256(re.sub("[\x20\x09-\x0d]+", " ", t or "").encode()).hexdigest()

@@ -1,10 +1,11 @@
 """Distributed union-find: connected components of an edge table.
 
-Every round hooks each node to its smallest neighbour, flattens the resulting
-trees by pointer jumping and rewrites the edges between tree roots.  The
-number of nodes with edges at least halves per round, trees flatten in
-logarithmically many jumps, and all state lives in checkpointed tables of two
-long columns: nothing is gathered in one task or on the Spark driver.
+Links are kept as (lo, hi) pairs and turned into stars around the smallest id
+of each component.  Every round first hangs each node on the parents of its
+neighbours and then ties all smaller neighbours of a node to the smallest of
+them, so that even long paths take few rounds.  All state lives in one
+checkpointed table of two long columns: nothing is gathered in one task or on
+the Spark driver, and no table is broadcast.
 """
 
 from __future__ import annotations
@@ -43,44 +44,31 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         .distinct()
         .checkpoint()
     )
-    labels = None
-    while not links.isEmpty():
-        trees = _flatten(links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("parent")).checkpoint())
-        if labels is None:
-            labels = trees
-        else:
-            moved = trees.select(F.col("node").alias("root"), F.col("parent").alias("new_root"))
-            labels = (
-                labels.join(moved, labels["parent"] == moved["root"], "left")
-                .select("node", F.coalesce("new_root", "parent").alias("parent"))
-                .unionByName(trees)
-                .checkpoint()
-            )
-        links = _between_roots(links, trees).checkpoint()
-    if labels is None:
-        return links.select(F.col("lo").alias("node"), F.col("hi").alias("component"))
-    roots = labels.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
-    members = labels.select("node", F.col("parent").alias("component"))
-    return members.unionByName(roots)
-
-
-def _flatten(trees: DataFrame) -> DataFrame:
-    """Point every node straight at the root of its tree."""
-    while True:
-        above = trees.select(F.col("node").alias("at"), F.col("parent").alias("next"))
-        jumped = trees.join(above, trees["parent"] == above["at"], "left").select(
-            "node", F.coalesce("next", "parent").alias("parent"), F.col("next").isNotNull().alias("moved")
-        ).checkpoint()
-        trees = jumped.select("node", "parent")
-        if jumped.where("moved").isEmpty():
-            return trees
-
-
-def _between_roots(links: DataFrame, trees: DataFrame) -> DataFrame:
-    """Links rewritten to the roots of their ends; those inside one tree go."""
-    low = trees.select(F.col("node").alias("lo"), F.col("parent").alias("lo_root"))
-    high = trees.select(F.col("node").alias("hi"), F.col("parent").alias("hi_root"))
-    ends = links.join(low, "lo", "left").join(high, "hi", "left").select(
-        F.coalesce("lo_root", "lo").alias("x"), F.coalesce("hi_root", "hi").alias("y")
-    )
-    return ends.where("x <> y").select(F.least("x", "y").alias("lo"), F.greatest("x", "y").alias("hi")).distinct()
+    while not _are_stars(links):
+        links = _tie_neighbours(_lift(links).checkpoint()).checkpoint()
+    roots = links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(roots)
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to one centre alone."""
+    ends = links.select(F.col("hi").alias("node"), F.lit(1).alias("at")).unionByName(links.select(F.col("lo").alias("node"), F.lit(0).alias("at")))
+    return ends.groupBy("node").agg(F.sum("at").alias("above"), F.min("at").alias("centre")).where("above > 1 or (above = 1 and centre = 0)").isEmpty()
+
+
+def _parents(links: DataFrame) -> DataFrame:
+    """The smallest neighbour of every node that has a smaller one."""
+    return links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("parent"))
+
+
+def _lift(links: DataFrame) -> DataFrame:
+    """Links whose smaller end is replaced by its own parent, if it has one."""
+    parents = _parents(links).hint("merge")
+    return links.join(parents, links["lo"] == parents["node"], "left").select(F.coalesce("parent", "lo").alias("lo"), "hi").distinct()
+
+
+def _tie_neighbours(links: DataFrame) -> DataFrame:
+    """Each node linked to its parent, and its other smaller neighbours to that parent too."""
+    parents = _parents(links)
+    others = links.join(parents.hint("merge"), links["hi"] == parents["node"]).where("lo <> parent").select(F.col("parent").alias("lo"), F.col("lo").alias("hi"))
+    return parents.select(F.col("parent").alias("lo"), F.col("node").alias("hi")).unionByName(others).distinct()
