@@ -59,6 +59,19 @@ def test_components_of_random_links_match_brute_force(spark):
     assert {r.node: r.component for r in got} == smallest and len(got) == len(smallest)
 
 
+def test_line_dedup_broadcasts_no_table_of_lines(spark):
+    # Made-up lines, each in a second version that differs in its last word.
+    lines = [words(i, 12) for i in range(60)]
+    docs = documents(spark, [(i, f"{line} one\n{line} two") for i, line in enumerate(lines)])
+    limit = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        got = {r.doc_id: r.text for r in deduplicate_lines(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", limit)
+    assert got == {i: f"{line} one" for i, line in enumerate(lines)}
+
+
 def test_exact_groups_match_brute_force(spark):
     rows = ODD + [(9, "a  b"), (8, "a\tb"), (7, "a b "), (10, "a b")]
     key = lambda t: hashlib.sha256(re.sub("[\x20\x09-\x0d]+", " ", t or "").encode()).hexdigest()

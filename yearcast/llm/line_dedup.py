@@ -12,6 +12,9 @@ groups are then one component, and only groups that still hold several have
 their remaining pairs compared.  Small groups do so pair by pair.  Large ones,
 such as thousands of variants of one passage, are cut into slices; each task
 compares two slices as matrices and returns no more links than it has lines.
+
+Tables of lines grow with the corpus, so they are joined by merging; none is
+broadcast, which would take memory on the Spark driver.
 """
 
 from __future__ import annotations
@@ -176,7 +179,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: floa
     """Those (a, b) whose lines reach the similarity."""
     first = texts.select(F.col("line").alias("a"), F.col("words").alias("a_words"))
     second = texts.select(F.col("line").alias("b"), F.col("words").alias("b_words"))
-    both = pairs.distinct().join(first, "a").join(second, "b").select("a", "b", "a_words", "b_words")
+    both = pairs.distinct().join(first.hint("merge"), "a").join(second.hint("merge"), "b").select("a", "b", "a_words", "b_words")
     return both.mapInArrow(partial(_similar, shingle=shingle, least=similarity), "a long, b long").checkpoint()
 
 
@@ -209,13 +212,13 @@ def line_components(
         text.select(F.explode(F.split("text", LINE_END)).alias("words"))
         .where(F.length("words") >= shingle)
         .withColumn("line", _line_id(F.col("words")))
-        .join(members.select("line").distinct(), "line", "left_semi")
+        .join(members.select("line").distinct().hint("merge"), "line", "left_semi")
         .dropDuplicates(["line"])
         .checkpoint()
     )
     links = _verified(members.where("line <> partner").select(F.col("line").alias("a"), F.col("partner").alias("b")), texts, shingle, similarity)
     found = connected_components(links)
-    placed = members.join(found, members["line"] == found["node"], "left").select(
+    placed = members.join(found.hint("merge"), members["line"] == found["node"], "left").select(
         "band", "line", "partner", F.coalesce("component", "line").alias("component")
     ).checkpoint()
     split = (
@@ -224,10 +227,10 @@ def line_components(
         .where("x <> y")
         .select("band", "n")
     )
-    apart = placed.join(split, "band").checkpoint()
+    apart = placed.join(split.hint("merge"), "band").checkpoint()
     few = apart.where((F.col("n") <= SMALL_BAND) & (F.col("line") != F.col("partner")))
     other = few.select("band", F.col("line").alias("b"), F.col("component").alias("b_component"))
-    rest = few.withColumnRenamed("line", "a").join(other, "band").where("a < b and component <> b_component").select("a", "b")
+    rest = few.withColumnRenamed("line", "a").join(other.hint("merge"), "band").where("a < b and component <> b_component").select("a", "b")
     slices = F.ceil(F.col("n") / SLICE).cast("int")
     own = F.pmod(F.col("line"), slices).cast("int")
     facing = F.transform(F.sequence(F.lit(0), slices - 1), lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))
@@ -238,7 +241,7 @@ def line_components(
     in_slices = (
         apart.where(F.col("n") > SMALL_BAND)
         .select("band", "line", F.explode(facing).alias("slices"))
-        .join(texts, "line")
+        .join(texts.hint("merge"), "line")
         # Few rows but much work: a given number of partitions keeps them apart.
         .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "band", "slices")
         .groupBy("band", "slices")
