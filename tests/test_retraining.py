@@ -178,6 +178,13 @@ def test_gaps_with_ties_and_without_overlap(spark):
     assert {(r.group, r.pos): r.gap for r in distribution_gaps(samples, reference).collect()} == {(0, 0): 0.25, (1, 0): 1.0, (2, 0): 1.0}
 
 
+def test_gaps_need_no_python_workers(spark):
+    values = spark.range(100).select(F.lit(0).cast("long").alias("group"), F.lit(0).alias("pos"), F.col("id").cast("double").alias("value"))
+    gaps = distribution_gaps(values.where("value >= 50"), values.select("pos", "value"))
+    assert "Arrow" not in gaps._jdf.queryExecution().toString()
+    assert [tuple(r) for r in gaps.collect()] == [(0, 0, 0.5)]
+
+
 # ---------------------------------------------------------------- interaction grid
 
 

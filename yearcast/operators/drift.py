@@ -2,26 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _largest_gaps(values: pa.Table, totals: pa.Table) -> pa.Table:
-    """Largest gap per group within one range of values, given what lies below the range."""
-    distinct, place = np.unique(values.column("value").to_numpy(), return_inverse=True)
-    group, n = values.column("group").to_numpy(), values.column("n").to_numpy()
-
-    def share(of: int, before: int, total: int) -> np.ndarray:
-        own = group == of
-        return (before + np.cumsum(np.bincount(place[own], n[own], len(distinct)))) / total
-
-    below = {g: (before, total) for g, before, total in zip(*(totals.column(c).to_pylist() for c in ("group", "before", "total")), strict=True)}
-    reference = share(-1, *below.pop(-1))
-    gaps = {g: float(np.abs(share(g, *at) - reference).max()) for g, at in below.items()}
-    pos = values.column("pos")[0].as_py()
-    return pa.table({"group": pa.array(gaps, pa.int64()), "pos": pa.array([pos] * len(gaps), pa.int32()), "gap": pa.array(gaps.values(), pa.float64())})
+#: Group number of the reference values.
+REFERENCE = -1
 
 
 def distribution_gaps(samples: DataFrame, reference: DataFrame) -> DataFrame:
@@ -33,22 +18,34 @@ def distribution_gaps(samples: DataFrame, reference: DataFrame) -> DataFrame:
     ranges; each range continues the counts of those below it, so no position is
     sorted in one task.  Positions without reference values are left out.
     """
-    both = samples.select("pos", "value", F.col("group").cast("long").alias("group")).unionByName(reference.select("pos", "value", F.lit(-1).cast("long").alias("group")))
+    both = samples.select("pos", "value", F.col("group").cast("long").alias("group")).unionByName(reference.select("pos", "value", F.lit(REFERENCE).cast("long").alias("group")))
     counted = both.groupBy("pos", "value", "group").agg(F.count(F.lit(1)).alias("n"))
     ranged = counted.repartitionByRange("pos", "value").withColumn("part", F.spark_partition_id()).checkpoint()
-    own = ranged.groupBy("pos", "part", "group").agg(F.sum("n").alias("own"))
-    # One row per range and group, also where a group has no value in a range.
-    grid = own.select("pos", "part").distinct().join(own.select("pos", "group").distinct(), "pos")
-    upwards = Window.partitionBy("pos", "group").orderBy("part")
-    filled = grid.join(own, ["pos", "part", "group"], "left").withColumn("own", F.coalesce("own", F.lit(0)))
-    totals = filled.select(
+    of_reference = F.when(F.col("group") == REFERENCE, F.col("n")).otherwise(0)
+
+    # A few rows per range: how many values lie below it, and how many there are in all.
+    own = ranged.groupBy("pos", "part", "group").agg(F.sum("n").alias("n"))
+    below = lambda *by: F.coalesce(F.sum("n").over(Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = lambda *by: F.sum("n").over(Window.partitionBy(*by))
+    expected = (
+        own.groupBy("pos", "part")
+        .agg(F.sum(of_reference).alias("n"))
+        .select("pos", "part", below("pos").alias("reference_before"), total("pos").alias("reference_total"))
+        .where("reference_total > 0")
+    )
+    ranges = own.select("pos", "part", "group", below("pos", "group").alias("before"), total("pos", "group").alias("total")).join(expected, ["pos", "part"])
+
+    # Between two values of a group its share stands still while the reference's
+    # rises, so the gap is largest at one of the group's values or just below it.
+    upto = ranged.select(
         "pos",
         "part",
         "group",
-        (F.sum("own").over(upwards) - F.col("own")).alias("before"),
-        F.sum("own").over(Window.partitionBy("pos", "group")).alias("total"),
-    ).join(reference.select("pos").distinct(), "pos", "left_semi").checkpoint()
-    known = ranged.join(totals.select("pos", "part").distinct(), ["pos", "part"], "left_semi")
-    below = totals.select(F.col("pos").alias("of"), F.col("part").alias("range"), "group", "before", "total")
-    gaps = known.groupBy("pos", "part").cogroup(below.groupBy("of", "range")).applyInArrow(_largest_gaps, "group long, pos int, gap double")
-    return gaps.groupBy("group", "pos").agg(F.max("gap").alias("gap"))
+        "n",
+        F.sum("n").over(Window.partitionBy("pos", "part", "group").orderBy("value")).alias("own"),
+        F.sum(of_reference).over(Window.partitionBy("pos", "part").orderBy("value")).alias("expected"),
+        F.sum(of_reference).over(Window.partitionBy("pos", "part", "value")).alias("expected_here"),
+    ).where(F.col("group") != REFERENCE)
+    at = F.expr("abs((before + own) / total - (reference_before + expected) / reference_total)")
+    just_below = F.expr("abs((before + own - n) / total - (reference_before + expected - expected_here) / reference_total)")
+    return upto.join(F.broadcast(ranges), ["pos", "part", "group"]).groupBy("group", "pos").agg(F.max(F.greatest(at, just_below)).alias("gap"))
