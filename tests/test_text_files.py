@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from yearcast.operators.numbering import numbered
 from yearcast.plans import lines
+from yearcast.sources.delivered import read_numbered_lines
 
 
 def write(root, files):
@@ -35,6 +37,23 @@ def test_lines_are_numbered_across_pieces(spark, tmp_path):
         assert got == want
 
 
+def test_lines_stay_in_their_tasks_while_numbered(spark, tmp_path, capsys):
+    path = write(tmp_path / "few", {"a.txt": "x\n" * 50, "b/c.txt": "y\n"})
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    default = spark.conf.get(threshold)
+    # As if the files were too large for Spark to expect a small table of pieces.
+    spark.conf.set(threshold, "1")
+    try:
+        numbered_lines = read_numbered_lines(spark, path)
+        capsys.readouterr()
+        numbered_lines.explain()
+    finally:
+        spark.conf.set(threshold, default)
+    # Dealt out by file and piece, large pieces could meet in one task.
+    joins = re.findall(r"\w+Join", capsys.readouterr().out)
+    assert joins == ["BroadcastHashJoin"] and numbered_lines.count() == 51
+
+
 def test_splits_of_a_folder_depend_on_text_alone(spark, tmp_path):
     good = [f"{1950 + i % 60},{i / 100},0.5,1e-1" for i in range(300)]
     bad = {"": "blank", "2001,1,2": "width", "2001,x,1,2": "not_number", "2001,1e999,1,2": "not_finite"}

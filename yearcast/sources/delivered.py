@@ -50,7 +50,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     # The scan gives paths as URLs, in which a plus sign stands for itself.
     whole = F.url_decode(F.replace("src_file", F.lit("+"), F.lit("%2B")))
     below = F.substring(whole, F.lit(len(root.rstrip("/")) + 2), F.length(whole))
-    return lines.join(pieces, ["src_file", "piece"]).select(below.alias("src_file"), (F.col("row") + F.col("ahead")).alias("line_no"), "value")
+    # The pieces take less room than Spark's own list of the files, so each task gets them all and no line moves.
+    return lines.join(F.broadcast(pieces), ["src_file", "piece"]).select(below.alias("src_file"), (F.col("row") + F.col("ahead")).alias("line_no"), "value")
 
 
 def delivered_line(year: str = "year", features: str = "features"):
